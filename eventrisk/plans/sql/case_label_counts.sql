@@ -1,7 +1,7 @@
 WITH delivered AS (
     -- NaN read as NULL
-    SELECT case_id, date, CASE WHEN isnan(root_01) THEN NULL ELSE root_01 END AS "01", CASE WHEN isnan(root_02) THEN NULL ELSE root_02 END AS "02", CASE WHEN isnan(root_03) THEN NULL ELSE root_03 END AS "03", CASE WHEN isnan(root_04) THEN NULL ELSE root_04 END AS "04", CASE WHEN isnan(root_05) THEN NULL ELSE root_05 END AS "05", CASE WHEN isnan(root_06) THEN NULL ELSE root_06 END AS "06", CASE WHEN isnan(root_07) THEN NULL ELSE root_07 END AS "07", CASE WHEN isnan(root_08) THEN NULL ELSE root_08 END AS "08", CASE WHEN isnan(root_09) THEN NULL ELSE root_09 END AS "09", CASE WHEN isnan(root_10) THEN NULL ELSE root_10 END AS "10", CASE WHEN isnan(root_11) THEN NULL ELSE root_11 END AS "11", CASE WHEN isnan(root_12) THEN NULL ELSE root_12 END AS "12", CASE WHEN isnan(root_13) THEN NULL ELSE root_13 END AS "13", CASE WHEN isnan(root_14) THEN NULL ELSE root_14 END AS "14", CASE WHEN isnan(root_15) THEN NULL ELSE root_15 END AS "15", CASE WHEN isnan(root_16) THEN NULL ELSE root_16 END AS "16", CASE WHEN isnan(root_17) THEN NULL ELSE root_17 END AS "17", CASE WHEN isnan(root_18) THEN NULL ELSE root_18 END AS "18", CASE WHEN isnan(root_19) THEN NULL ELSE root_19 END AS "19", CASE WHEN isnan(root_20) THEN NULL ELSE root_20 END AS "20",
-           CASE WHEN isnan(is_anomaly) THEN NULL ELSE is_anomaly END AS is_anomaly
+    SELECT case_id, date, CASE WHEN lower(CAST(root_01 AS VARCHAR)) = 'nan' THEN NULL ELSE root_01 END AS "01", CASE WHEN lower(CAST(root_02 AS VARCHAR)) = 'nan' THEN NULL ELSE root_02 END AS "02", CASE WHEN lower(CAST(root_03 AS VARCHAR)) = 'nan' THEN NULL ELSE root_03 END AS "03", CASE WHEN lower(CAST(root_04 AS VARCHAR)) = 'nan' THEN NULL ELSE root_04 END AS "04", CASE WHEN lower(CAST(root_05 AS VARCHAR)) = 'nan' THEN NULL ELSE root_05 END AS "05", CASE WHEN lower(CAST(root_06 AS VARCHAR)) = 'nan' THEN NULL ELSE root_06 END AS "06", CASE WHEN lower(CAST(root_07 AS VARCHAR)) = 'nan' THEN NULL ELSE root_07 END AS "07", CASE WHEN lower(CAST(root_08 AS VARCHAR)) = 'nan' THEN NULL ELSE root_08 END AS "08", CASE WHEN lower(CAST(root_09 AS VARCHAR)) = 'nan' THEN NULL ELSE root_09 END AS "09", CASE WHEN lower(CAST(root_10 AS VARCHAR)) = 'nan' THEN NULL ELSE root_10 END AS "10", CASE WHEN lower(CAST(root_11 AS VARCHAR)) = 'nan' THEN NULL ELSE root_11 END AS "11", CASE WHEN lower(CAST(root_12 AS VARCHAR)) = 'nan' THEN NULL ELSE root_12 END AS "12", CASE WHEN lower(CAST(root_13 AS VARCHAR)) = 'nan' THEN NULL ELSE root_13 END AS "13", CASE WHEN lower(CAST(root_14 AS VARCHAR)) = 'nan' THEN NULL ELSE root_14 END AS "14", CASE WHEN lower(CAST(root_15 AS VARCHAR)) = 'nan' THEN NULL ELSE root_15 END AS "15", CASE WHEN lower(CAST(root_16 AS VARCHAR)) = 'nan' THEN NULL ELSE root_16 END AS "16", CASE WHEN lower(CAST(root_17 AS VARCHAR)) = 'nan' THEN NULL ELSE root_17 END AS "17", CASE WHEN lower(CAST(root_18 AS VARCHAR)) = 'nan' THEN NULL ELSE root_18 END AS "18", CASE WHEN lower(CAST(root_19 AS VARCHAR)) = 'nan' THEN NULL ELSE root_19 END AS "19", CASE WHEN lower(CAST(root_20 AS VARCHAR)) = 'nan' THEN NULL ELSE root_20 END AS "20",
+           CASE WHEN lower(CAST(is_anomaly AS VARCHAR)) = 'nan' THEN NULL ELSE is_anomaly END AS is_anomaly
     FROM labeled_days
 ),
 distinct_days AS (SELECT DISTINCT * FROM delivered)
