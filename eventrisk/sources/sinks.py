@@ -62,6 +62,25 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([output_root(spark), *parts])
 
 
+def dataset_tag(data_dir: str) -> str:
+    """A folder name for the tables and models derived from one input folder.
+
+    Tables that grow by merging (and models fitted once and reused) must not
+    mix inputs from different folders read by the same application.
+    """
+    import hashlib
+    import re
+
+    base = re.sub(r"[^A-Za-z0-9._-]", "_", data_dir.rstrip("/").rsplit("/", 1)[-1]) or "data"
+    digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:10]
+    return f"{base}-{digest}"
+
+
+def dataset_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """Output location of a table or model derived from ``data_dir``."""
+    return output_path(spark, dataset_tag(data_dir), *parts)
+
+
 def ordered_columns(df: DataFrame, first: list[str]) -> list[str]:
     """``first`` columns, then the rest in their current order."""
     return [*[c for c in first if c in df.columns], *[c for c in df.columns if c not in first]]
