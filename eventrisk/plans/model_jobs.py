@@ -129,7 +129,7 @@ def risk_alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of consecutive high-risk days per case, with their lead before onset."""
     profile = historical_risk_profile(spark, data_dir)
     onsets = TB.study_cases(spark, data_dir).select("case_id", "onset")
-    runs = EV.alert_episodes(profile.join(F.broadcast(onsets), "case_id", "left"))
+    runs = EV.alert_episodes(profile.join(onsets, "case_id", "left"))
     return runs.select(
         "case_id",
         "start_date",
