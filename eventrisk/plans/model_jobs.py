@@ -20,7 +20,7 @@ from eventrisk.plans.labeled_jobs import distinct_delivered, rolling_features_pe
 from eventrisk.schema import DEFAULT_WINDOW, ROOT_CODES, feature_columns
 from eventrisk.sources import store
 from eventrisk.sources import tables as TB
-from eventrisk.sources.sinks import dataset_path, write_table
+from eventrisk.sources.sinks import dataset_path, write_and_reload, write_table
 
 SWEEP_WINDOWS = (7, 14, 30)
 MODEL_NAME = "early_warning"
@@ -176,7 +176,8 @@ def train_on_labeled_days(spark: SparkSession, data_dir: str) -> DataFrame:
     print(f"[labeled model] rows set aside for invalid labels: {set_aside}")
     feats = feature_columns(DEFAULT_WINDOW)
     features = rolling_per_key(delivered.where(~invalid_label("is_anomaly")), ROOT_CODES, DEFAULT_WINDOW)
-    split = split_features(features)
+    # The stored feature table cuts the lineage before the split and the fit.
+    split = split_features(write_and_reload(spark, features, "labeled_features_30d"))
     model, _ = fit_on_split(split, feats)
     M.save(model, model_path(spark, data_dir, "labeled_days"))
     return _timeline(M.score(model, split.where(F.col("split") == "test"), feats))
