@@ -93,14 +93,18 @@ def load(path: str, session: SparkSession | None = None) -> GBTClassificationMod
 def split_gains(spark: SparkSession, model_path: str) -> DataFrame:
     """Every split of a saved model: ``tree, feature_index, gain``.
 
-    Read with Spark from the model's stored node table, so the trees are
-    never walked node by node on the driver.
+    The gain of a split is the loss it removes: the impurity decrease MLlib
+    stores per node (a per-row figure) times the node's weighted row count
+    (the first impurity statistic). Unscaled, a split deep in a tree on a
+    handful of rows would weigh as much as the root split. Read with Spark
+    from the model's stored node table, so the trees are never walked node by
+    node on the driver.
     """
     nodes = spark.read.parquet(f"{model_path.rstrip('/')}/data")
     return nodes.where(F.col("nodeData.leftChild") >= 0).select(
         F.col("treeID").alias("tree"),
         F.col("nodeData.split.featureIndex").alias("feature_index"),
-        F.col("nodeData.gain").alias("gain"),
+        (F.col("nodeData.gain") * F.col("nodeData.impurityStats")[0]).alias("gain"),
     )
 
 
