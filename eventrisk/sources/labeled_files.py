@@ -15,8 +15,10 @@ from __future__ import annotations
 
 import io
 import re
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,6 +38,10 @@ PARSED = T.StructType(
 
 _OUT_COLUMNS = [f.name for f in PARSED.fields]
 
+# The parser runs in executor Python workers. Shipping this module's functions
+# by value lets executors run them without the package being installed there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def case_from_file_name(path: str) -> str:
     """``.../labeled_kyr_taj.csv`` -> ``kyr_taj``."""
