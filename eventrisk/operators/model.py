@@ -23,6 +23,12 @@ LEARNING_RATE = 0.1
 DEPTH = 6
 SEED = 42
 
+# Training rows per task of the fit. Every tree makes one pass per level over
+# the cached rows, so a small table split into many near-empty partitions pays
+# task overhead a thousand times over; a large table still gets one task per
+# core of the cluster.
+ROWS_PER_TASK = 1000
+
 _FEATURES = "_features"
 _LABEL = "_label"
 _WEIGHT = "_weight"
@@ -54,9 +60,20 @@ def classifier() -> GBTClassifier:
     )
 
 
+def training_partitions(spark: SparkSession, n_rows: int) -> int:
+    """Partitions for ``n_rows`` training rows: one per ROWS_PER_TASK, at most one per core."""
+    return max(1, min(spark.sparkContext.defaultParallelism, -(-n_rows // ROWS_PER_TASK)))
+
+
 def fit(train: DataFrame, feature_cols: list[str], positive_weight: float,
-        label_col: str = "is_anomaly") -> GBTClassificationModel:
-    """Fit on ``train``: positives weigh ``positive_weight``, negatives 1."""
+        label_col: str = "is_anomaly", n_rows: int | None = None) -> GBTClassificationModel:
+    """Fit on ``train``: positives weigh ``positive_weight``, negatives 1.
+
+    With ``n_rows`` (the number of training rows, when the caller already
+    counted them) the rows are spread over partitions sized to that count.
+    """
+    if n_rows is not None:
+        train = train.repartition(training_partitions(train.sparkSession, n_rows))
     rows = assemble(train, feature_cols).select(
         _FEATURES,
         F.col(label_col).cast("double").alias(_LABEL),

@@ -48,7 +48,7 @@ def fit_on_split(split: DataFrame, feature_cols: list[str]):
     M.require_binary_labels(split)
     train = split.where(F.col("split") == "train")
     weight = positive_weight(train).first()
-    model = M.fit(train, feature_cols, weight["weight"])
+    model = M.fit(train, feature_cols, weight["weight"], n_rows=weight["negatives"] + weight["positives"])
     return model, weight
 
 
