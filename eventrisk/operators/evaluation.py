@@ -8,12 +8,15 @@ all distinct scores.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 THRESHOLD = 0.5
 
-# Scores in [0, 1] are grouped into this many buckets for the running sums.
+# Distinct scores are cut into this many buckets of about equal size for the
+# running sums, at edges taken from approximate quantiles, so a model whose
+# scores crowd near 0 or 1 does not load one bucket with most of them.
 SCORE_BUCKETS = 4096
 
 
@@ -88,16 +91,30 @@ def classification_report(scored: DataFrame, label_col: str = "Actual_Anomaly",
     return confusion(scored, label_col, prob_col, threshold).select(F.inline(rows))
 
 
+def _with_score_bucket(per_value: DataFrame, value_col: str) -> DataFrame:
+    """Add ``_b``: the value's bucket, rising with the value, buckets of about equal size.
+
+    The edges are approximate quantiles of the (distinct) values, one number
+    per bucket, read in one aggregation; ``Bucketizer`` places each value by
+    binary search over them.
+    """
+    probs = [i / SCORE_BUCKETS for i in range(1, SCORE_BUCKETS)]
+    edges = per_value.agg(F.percentile_approx(value_col, probs, 10 * SCORE_BUCKETS).alias("e")).first()["e"]
+    inner = sorted({float(e) for e in (edges or []) if e is not None})
+    splits = [float("-inf"), *inner, float("inf")]
+    out = Bucketizer(splits=splits, inputCol=value_col, outputCol="_b", handleInvalid="keep").transform(per_value)
+    return out.withColumn("_b", F.col("_b").cast("int"))
+
+
 def _running_desc(per_value: DataFrame, value_col: str, sums: list[str]) -> DataFrame:
     """Running sums of ``sums`` over ``value_col`` in descending order, value included.
 
     Level one: totals per bucket of the value, with a running sum over the
-    buckets (at most ``SCORE_BUCKETS`` + 1 rows). Level two: a running sum
+    buckets (at most ``SCORE_BUCKETS`` + 1 rows, NULL scores in the last). Level two: a running sum
     inside each bucket. Their sum is the running sum over the whole order.
     Grand totals come along as ``total_<c>``.
     """
-    bucket = F.least(F.floor(F.col(value_col) * SCORE_BUCKETS), F.lit(SCORE_BUCKETS)).cast("int")
-    rows = per_value.withColumn("_b", bucket)
+    rows = _with_score_bucket(per_value, value_col)
     per_bucket = rows.groupBy("_b").agg(*[F.sum(c).alias(c) for c in sums])
     above = Window.orderBy(F.desc("_b")).rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.partitionBy()

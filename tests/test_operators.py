@@ -207,6 +207,30 @@ def test_precision_recall_curve_brute_force(spark):
     assert all(r.auc == pytest.approx(auc) for r in got.values())
 
 
+
+def test_precision_recall_curve_with_scores_crowded_near_zero(spark):
+    # Most distinct scores lie below 0.001, as from a model that rarely alerts.
+    rnd = random.Random(11)
+    pairs = [(int(rnd.random() < 0.05), rnd.random() * 1e-3) for _ in range(6000)]
+    pairs += [(int(rnd.random() < 0.6), rnd.random()) for _ in range(300)]
+    pairs += [(1, 0.0005), (0, 0.0005)]  # a tied score
+    per_value = _scored(spark, pairs).groupBy(F.col("Predicted_Probability").alias("threshold")).count()
+    sizes = [r[0] for r in EV._with_score_bucket(per_value, "threshold").groupBy("_b").count().select("count").collect()]
+    assert max(sizes) <= 4 * len({p for _, p in pairs}) / EV.SCORE_BUCKETS + 4
+    got = {r.threshold: r for r in EV.precision_recall_curve(_scored(spark, pairs)).collect()}
+    order = sorted(pairs, key=lambda yp: -yp[1])
+    total_pos = sum(y for y, _ in pairs)
+    seen = pos = 0
+    by_t = {}
+    for i, (y, p) in enumerate(order):
+        seen, pos = seen + 1, pos + y
+        if i + 1 == len(order) or order[i + 1][1] != p:
+            by_t[p] = (pos / seen, pos / total_pos)
+    assert len(got) == len(by_t)
+    for t, (prec, rec) in by_t.items():
+        assert got[t].precision == pytest.approx(prec)
+        assert got[t].recall == pytest.approx(rec)
+
 def test_alert_episodes_brute_force(spark):
     rnd = random.Random(2)
     rows = []
