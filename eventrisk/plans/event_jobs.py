@@ -145,6 +145,32 @@ def case_event_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.select("case_id", parse_day("SQLDATE").alias("date"), "events", "unusable")
 
 
+
+def case_daily_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily conflict intensity per case: impact, tone, coverage and conflict shares.
+
+    Counts every matching event row, copies included, like the daily counts.
+    ``mean_goldstein`` skips rows without a score; ``conflict_share`` is the
+    part of the day's rows in quad classes 3 and 4, ``material_conflict_share``
+    the part in class 4 alone. One partial aggregation per scan task before
+    the shuffle on (case, day).
+    """
+    keep = ["SQLDATE", "QuadClass", "GoldsteinScale", "AvgTone", "NumMentions"]
+    assigned = _assigned(spark, data_dir, keep)
+    n = F.count(F.lit(1))
+    agg = assigned.groupBy("case_id", "SQLDATE").agg(
+        n.alias("events"),
+        F.avg("GoldsteinScale").alias("mean_goldstein"),
+        F.avg("AvgTone").alias("mean_tone"),
+        F.sum("NumMentions").cast("long").alias("mentions"),
+        (F.count_if(F.col("QuadClass").isin(3, 4)) / n).alias("conflict_share"),
+        (F.count_if(F.col("QuadClass") == 4) / n).alias("material_conflict_share"),
+    )
+    return agg.select(
+        "case_id", parse_day("SQLDATE").alias("date"), "events", "mean_goldstein", "mean_tone",
+        "mentions", "conflict_share", "material_conflict_share",
+    )
+
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matching records per case by delay between event day and publication."""
     assigned = _assigned(spark, data_dir, ["SQLDATE", "DATEADDED"])
