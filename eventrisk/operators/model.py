@@ -3,7 +3,7 @@
 Features are assembled into one vector column, the positive class is weighted
 by ``negatives / positives`` of the training rows through a weight column,
 and a binary gradient-boosted tree model (100 trees, learning rate 0.1, depth
-6, seed 42) is fitted with MLlib, which distributes the split search over the
+6, 256 bins, seed 42) is fitted with MLlib, which distributes the split search over the
 training rows. Scoring is a plain transformation, so it runs where the rows
 are and never gathers them.
 """
@@ -22,6 +22,9 @@ TREES = 100
 LEARNING_RATE = 0.1
 DEPTH = 6
 SEED = 42
+# Candidate split points per feature: 256 histogram bins, as in the original
+# study's boosted-tree setup.
+BINS = 256
 
 # Training rows per task of the fit. Every tree makes one pass per level over
 # the cached rows, so a small table split into many near-empty partitions pays
@@ -54,6 +57,7 @@ def classifier() -> GBTClassifier:
         maxIter=TREES,
         stepSize=LEARNING_RATE,
         maxDepth=DEPTH,
+        maxBins=BINS,
         seed=SEED,
         subsamplingRate=1.0,
         featureSubsetStrategy="all",
