@@ -28,7 +28,7 @@ PUSHDOWN_MAX_COUNTRIES = 10_000
 # queried (three-letter actor codes and two-letter place codes mixed), the
 # import period as yyyymmdd, the onset date (None for a calm control) and the
 # lead time in days.
-REFERENCE_CASES = [
+ORIGINAL_STUDY_CASES = [
     ("israel_palestine", ["ISR", "PSE", "WE", "GZ"], 20230601, 20231231, "2023-10-07", 30),
     ("rus_ukr", ["RUS", "UKR"], 20211101, 20220430, "2022-02-24", 30),
     ("ethiopia", ["ETH"], 20200601, 20210131, "2020-11-04", 30),
@@ -45,13 +45,13 @@ REFERENCE_CASES = [
 ]
 
 
-def reference_cases(spark: SparkSession) -> DataFrame:
+def original_study_cases(spark: SparkSession) -> DataFrame:
     """The original study's thirteen cases as a case table."""
     import datetime as dt
 
     rows = [
         (c, countries, s, e, dt.date.fromisoformat(o) if o else None, lead)
-        for c, countries, s, e, o, lead in REFERENCE_CASES
+        for c, countries, s, e, o, lead in ORIGINAL_STUDY_CASES
     ]
     return spark.createDataFrame(rows, S.STUDY_CASES)
 

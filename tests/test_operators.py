@@ -324,3 +324,13 @@ def test_labels_lead_window(spark):
     df = spark.createDataFrame(rows, "date date, onset date")
     got = [r[0] for r in df.select(lead_window("onset", F.lit(30))).collect()]
     assert got == [1, 1, 0, 0, 0]
+
+
+def test_original_study_cases_form_a_case_table(spark):
+    from eventrisk.operators.cases import control_cases, original_study_cases
+
+    cases = original_study_cases(spark)
+    assert cases.schema == S.STUDY_CASES
+    assert cases.count() == 13
+    assert sorted(r.case_id for r in control_cases(cases).collect()) == ["canada", "newzealand", "switzerland"]
+    assert cases.where("lead_days != 30").count() == 0
