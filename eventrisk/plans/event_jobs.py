@@ -8,6 +8,8 @@ the cases' own periods and countries.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ from eventrisk.schema import COUNTRY_COLUMNS, QUAD_CLASSES, ROOT_CODES
 from eventrisk.sources import tables as TB
 from eventrisk.sources.sinks import write_and_reload
 
+log = logging.getLogger(__name__)
+
 # Case whose series the basic run builds when no case is named.
 DEFAULT_CASE = "east_pass"
 
@@ -43,7 +47,7 @@ def _print_labels(name: str, df: DataFrame, date_col: str = "date") -> None:
         F.count_if(F.col("is_anomaly") == 0).alias("negatives"),
         *([F.count_distinct("case_id").alias("cases")] if "case_id" in df.columns else []),
     ).first()
-    print(f"[{name}] " + ", ".join(f"{k}={row[k]}" for k in row.asDict()))
+    log.info("%s: %s", name, ", ".join(f"{k}={row[k]}" for k in row.asDict()))
 
 
 # ---------------------------------------------------------------- series

@@ -12,6 +12,8 @@ All tables live under the job's output folder (see ``sources.sinks``):
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,6 +26,8 @@ from eventrisk.sources import store
 from eventrisk.sources import tables as TB
 from eventrisk.sources.sinks import dataset_path
 
+log = logging.getLogger(__name__)
+
 COUNT_KEYS = ["case_id", "SQLDATE", "EventRootCode"]
 BATCH_COL = "batch"
 
@@ -98,7 +102,7 @@ def ingest_news_events(spark: SparkSession, data_dir: str) -> DataFrame:
     table = events_table(spark, data_dir)
     added = append_new_events(spark, TB.news_events(spark, data_dir), table)
     stored = read_events(spark, table)
-    print(f"[events] added={added}")
+    log.info("events table: added=%d", added)
     return stored
 
 
@@ -163,5 +167,5 @@ def incremental_daily_counts_merge(spark: SparkSession, data_dir: str) -> DataFr
     batches = publication_day_batches(TB.news_events(spark, data_dir), TB.study_cases(spark, data_dir))
     first = fold_batches(spark, batches, table)
     again = fold_batches(spark, batches, table)
-    print(f"[daily counts] batches applied={first} reapplied={again}")
+    log.info("daily counts: batches applied=%d reapplied=%d", first, again)
     return folded_counts(spark, table)

@@ -8,6 +8,8 @@ NULL, and either keep repeats (the unify step) or count them once.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +26,8 @@ from eventrisk.schema import LABELED_DAYS, ROOT_CODES
 from eventrisk.sources import tables as TB
 from eventrisk.sources.sinks import output_path, write_and_reload, write_table
 
+log = logging.getLogger(__name__)
+
 SWEEP_WINDOWS = (7, 14, 30)
 
 
@@ -49,7 +53,7 @@ def unify_delivered_series(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct("case_id").alias("cases"),
     ).first()
     labels = stored.groupBy("is_anomaly").count().orderBy(F.desc("count")).collect()
-    print(f"[unified delivered] {row.asDict()} labels={[(r[0], r[1]) for r in labels]}")
+    log.info("unified delivered series: %s labels=%s", row.asDict(), [(r[0], r[1]) for r in labels])
     return stored
 
 
@@ -139,7 +143,9 @@ def load_labeled(spark: SparkSession, raw: DataFrame, name: str) -> DataFrame:
     read = raw.count()
     kept = distinct.count()
     bad = spark.read.parquet(output_path(spark, "tables", f"{name}_quarantine")).count()
-    print(f"[{name}] read={read} repeated={read - kept} quarantined={bad} written={stored.count()}")
+    (log.warning if bad else log.info)(
+        "%s: read=%d repeated=%d quarantined=%d written=%d", name, read, read - kept, bad, stored.count()
+    )
     return stored
 
 

@@ -8,6 +8,8 @@ report run without a saved model fits it first, so each job also works alone.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,8 @@ from eventrisk.sources import store
 from eventrisk.sources import tables as TB
 from eventrisk.sources.sinks import dataset_path, write_and_reload, write_table
 
+log = logging.getLogger(__name__)
+
 SWEEP_WINDOWS = (7, 14, 30)
 MODEL_NAME = "early_warning"
 
@@ -74,7 +78,7 @@ def train_early_warning_model(spark: SparkSession, data_dir: str) -> DataFrame:
     holdout = _timeline(M.score(model, split.where(F.col("split") == "test"), feats))
     path = _table_path(spark, data_dir, "holdout_timeline")
     write_table(holdout, path)
-    print(f"[model] trained with positive weight {weight['weight']:.4f}; saved")
+    log.info("model trained with positive weight %.4f; saved", weight["weight"])
     return spark.read.parquet(path).select(*holdout.columns)
 
 
@@ -173,7 +177,7 @@ def train_on_labeled_days(spark: SparkSession, data_dir: str) -> DataFrame:
     delivered = distinct_delivered(spark, data_dir)
     bad = delivered.where(invalid_label("is_anomaly"))
     set_aside = bad.count()
-    print(f"[labeled model] rows set aside for invalid labels: {set_aside}")
+    (log.warning if set_aside else log.info)("labeled-days model: rows set aside for invalid labels: %d", set_aside)
     feats = feature_columns(DEFAULT_WINDOW)
     features = rolling_per_key(delivered.where(~invalid_label("is_anomaly")), ROOT_CODES, DEFAULT_WINDOW)
     # The stored feature table cuts the lineage before the split and the fit.
