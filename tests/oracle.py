@@ -18,8 +18,7 @@ def duck(data_dir: str, sql: str) -> pd.DataFrame:
     for t in TABLES:
         path = os.path.join(data_dir, f"{t}.parquet")
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    res = con.execute(sql)
-    return res.to_arrow_table().to_pandas(date_as_object=True)
+    return con.sql(sql).to_arrow_table().to_pandas(date_as_object=True)
 
 
 def _norm(v, places: int):
