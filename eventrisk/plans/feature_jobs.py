@@ -3,9 +3,9 @@
 The labeled series of every study case (one row per case and day) become
 rolling 30-row features per case; the feature rows are then split into train
 and test by their position in (date, case_id) order, and the train rows give
-the weight of the positive class. The feature table is written once per run
-and read back, so the split, the weight and the model all start from the same
-stored rows.
+the weight of the positive class. The feature table is written once per input
+folder and application and read back, so the split, the weight, the model
+and the reports all start from the same stored rows.
 """
 
 from __future__ import annotations
@@ -17,8 +17,9 @@ from eventrisk.operators.ordering import chronological_split as split_rows
 from eventrisk.operators.rolling import rolling_per_key
 from eventrisk.plans import series as SE
 from eventrisk.schema import DEFAULT_WINDOW, ROOT_CODES, feature_columns
+from eventrisk.sources import store
 from eventrisk.sources import tables as TB
-from eventrisk.sources.sinks import write_and_reload
+from eventrisk.sources.sinks import dataset_path, write_table
 
 # Share of the rows, counted from the end of the (date, case_id) order, held out.
 TEST_RATIO = 0.2
@@ -31,9 +32,20 @@ def build_event_features(events: DataFrame, cases: DataFrame, window: int = DEFA
 
 
 def event_features(spark: SparkSession, data_dir: str, window: int = DEFAULT_WINDOW) -> DataFrame:
-    """The stored feature table of all study cases for ``window``-row frames."""
-    feats = build_event_features(TB.news_events(spark, data_dir), TB.study_cases(spark, data_dir), window)
-    return write_and_reload(spark, feats, f"event_features_{window}d")
+    """The stored feature table of all study cases for ``window``-row frames.
+
+    Built from one scan of the events the first time a job of this
+    application asks for it, then read from storage: the split, the weight,
+    the model and every report start from the same rows, and none of them
+    scans the event table again. A build that dies before Spark's commit
+    marker is written is simply redone.
+    """
+    path = dataset_path(spark, data_dir, "tables", f"event_features_{window}d")
+    cols = ["case_id", "date", *feature_columns(window), "is_anomaly"]
+    if not store.exists(spark, f"{path}/_SUCCESS"):
+        feats = build_event_features(TB.news_events(spark, data_dir), TB.study_cases(spark, data_dir), window)
+        write_table(feats.select(*cols), path)
+    return spark.read.parquet(path).select(*cols)
 
 
 def event_features_per_case(spark: SparkSession, data_dir: str) -> DataFrame:
