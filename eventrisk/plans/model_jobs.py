@@ -9,7 +9,9 @@ report run without a saved model fits it first, so each job also works alone.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ from eventrisk.plans.labeled_jobs import distinct_delivered, rolling_features_pe
 from eventrisk.schema import DEFAULT_WINDOW, ROOT_CODES, feature_columns
 from eventrisk.sources import store
 from eventrisk.sources import tables as TB
-from eventrisk.sources.sinks import dataset_path, write_and_reload, write_table
+from eventrisk.sources.sinks import dataset_path, output_root, write_and_reload, write_table
 
 log = logging.getLogger(__name__)
 
@@ -188,9 +190,16 @@ def train_on_labeled_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def window_size_sweep(spark: SparkSession, data_dir: str, windows: tuple[int, ...] = SWEEP_WINDOWS) -> DataFrame:
-    """Fit and evaluate one classifier per feature window size."""
-    parts = []
-    for w in windows:
+    """Fit and evaluate one classifier per feature window size.
+
+    The fits are independent, so they are submitted from one thread each, as
+    MLlib's own parameter search does: each fit is a long series of short
+    Spark jobs, and running them side by side keeps the executors busy
+    between the jobs of any one fit. Results do not depend on the order.
+    """
+    output_root(spark)  # settle the shared output folder before the threads start
+
+    def evaluate(w: int) -> DataFrame:
         feats = feature_columns(w)
         split = split_features(event_features(spark, data_dir, w))
         model, _ = fit_on_split(split, feats)
@@ -201,7 +210,10 @@ def window_size_sweep(spark: SparkSession, data_dir: str, windows: tuple[int, ..
             F.count_if(F.col("split") == "train").alias("train_rows"),
             F.count_if(F.col("split") == "test").alias("test_rows"),
         )
-        parts.append(_one_row(sizes, EV.class_metrics(conf), w))
+        return _one_row(sizes, EV.class_metrics(conf), w)
+
+    with ThreadPoolExecutor(max_workers=max(1, len(windows))) as pool:
+        parts = list(pool.map(inheritable_thread_target(evaluate), windows))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
