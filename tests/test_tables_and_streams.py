@@ -174,3 +174,15 @@ def test_checkpoint_dir_kept_when_set(spark):
 
     before = spark.sparkContext.getCheckpointDir()
     assert checkpoint_dir(spark) == before
+
+
+def test_event_features_are_stored_per_input_folder(spark, small_dir, odd_dir):
+    from eventrisk.plans.feature_jobs import build_event_features, event_features
+    from eventrisk.sources import tables as TB
+
+    for folder in (small_dir, odd_dir):
+        built = build_event_features(TB.news_events(spark, folder), TB.study_cases(spark, folder))
+        first = event_features(spark, folder)
+        assert first.columns == built.columns
+        assert rows_of(first) == rows_of(built)
+        assert rows_of(event_features(spark, folder)) == rows_of(first)
