@@ -107,8 +107,8 @@ def _case_countries(cases: DataFrame, before_onset: bool) -> DataFrame:
     ).where(F.col("_country").isNotNull())
 
 
-def _scan_bounds(case_countries: DataFrame) -> tuple[int | None, int | None, list[str] | None]:
-    """Overall period and country list of all cases, for the scan filter.
+def _scan_bounds(case_countries: DataFrame) -> tuple[int | None, int | None, list[str] | None, int]:
+    """Overall period and country list of all cases, for the scan filter, and the row count.
 
     Reads only the small case table. Returns no country list when there are
     too many countries for a literal filter to help.
@@ -117,13 +117,14 @@ def _scan_bounds(case_countries: DataFrame) -> tuple[int | None, int | None, lis
         F.min("_first_day").alias("lo"),
         F.max("_last_day").alias("hi"),
         F.count_distinct("_country").alias("n"),
+        F.count(F.lit(1)).alias("rows"),
     ).first()
     countries = None
     if row["n"] is not None and 0 < row["n"] <= PUSHDOWN_MAX_COUNTRIES:
         countries = [
             r[0] for r in case_countries.select("_country").distinct().collect()
         ]
-    return row["lo"], row["hi"], countries
+    return row["lo"], row["hi"], countries, row["rows"]
 
 
 def assign_cases(
@@ -152,7 +153,7 @@ def assign_cases(
     keep = keep or [c for c in events.columns]
     case_countries = _case_countries(cases, before_onset)
 
-    lo, hi, countries = _scan_bounds(case_countries)
+    lo, hi, countries, n_rows = _scan_bounds(case_countries)
     if lo is None:
         # No case at all: an empty result with the right columns.
         return events.select(
@@ -175,7 +176,6 @@ def assign_cases(
     )
     ev = ev.select("*", F.inline(offers)).where(F.col("_country").isNotNull())
 
-    n_rows = case_countries.count()
     side = F.broadcast(case_countries) if n_rows <= BROADCAST_MAX_CASE_COUNTRIES else case_countries
 
     joined = ev.join(side, "_country").where(
