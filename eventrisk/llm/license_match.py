@@ -22,6 +22,8 @@ from eventrisk.llm.expressions import bound
 from eventrisk.llm.tables import read
 
 THRESHOLD = 0.8
+#: Characters that the words of a notice have at most on average; longer segments can't be one.
+LONGEST_WORD = 40
 
 #: Notices by which texts commonly state their licence.
 TEMPLATES = [
@@ -93,9 +95,7 @@ def match_licenses(docs: DataFrame) -> DataFrame:
         words = F.split(F.trim(F.regexp_replace(F.lower(segment), r"[^\p{L}\p{N}]+", " ")), " ")
         return bound(words, lambda w: F.when(F.size(w) > fewest, bound(word_bigrams(w), _best)))
 
-    # A template shares no bigram with text that holds none of these stems, so its Dice coefficient there is 0.
-    telling = F.filter(segments, lambda s: (F.length(s) <= most * 40) & s.rlike("(?i)licen[cs]|permi|redistribut|copyright|public domain"))
-    best = F.array_max(F.transform(telling, judged))
+    best = F.array_max(F.transform(F.filter(segments, lambda s: F.length(s) <= most * LONGEST_WORD), judged))
     names = F.array(*(F.lit(name) for name, _ in TEMPLATES))
     return docs.select("doc_id", best.alias("best")).select(
         "doc_id",
