@@ -37,6 +37,8 @@ from eventrisk.llm.words import PLAIN, Words, among, map_words, sequence_hashes,
 
 WINDOW = 13
 PART = 6
+TILE = (WINDOW + 1) // 2
+SIDE = WINDOW - TILE
 #: Words of passages in one automaton.
 AUTOMATON_WORDS = 200_000
 
@@ -119,52 +121,75 @@ class _WordCodes(dict):
 
 
 def _automata(passages: Iterable[tuple[int, str]]) -> Iterator[tuple[ahocorasick.Automaton, _WordCodes]]:
-    """Automata of all windows of the passages, each with the smallest document that it stands in."""
-    first: dict[str, int] = {}
+    """Automata of the passages' tiles, each with what stands around it and the smallest document for that.
+
+    Tiles of seven words at every seventh word suffice: any window of 13 words
+    holds a whole one. The six words on either side decide which windows match.
+    """
+    tiles: dict[str, dict[tuple[str, str], int]] = {}
     codes = _WordCodes()
     size = 0
 
     def compiled():
         automaton = ahocorasick.Automaton()
-        for window, doc_id in first.items():
-            automaton.add_word(window, doc_id)
+        for tile, around in tiles.items():
+            automaton.add_word(tile, [(left, right, source) for (left, right), source in around.items()])
         automaton.make_automaton()
         return automaton, codes
 
-    for doc_id, passage in passages:
+    for source, passage in passages:
         words = passage.encode().split()
         for low in range(0, len(words) - WINDOW + 1, AUTOMATON_WORDS):
             text = "".join(map(codes.add, words[low : low + AUTOMATON_WORDS + WINDOW - 1]))
-            for i in range(len(text) - WINDOW + 1):
-                window = text[i : i + WINDOW]
-                if first.get(window, doc_id) >= doc_id:
-                    first[window] = doc_id
+            for at in range(0, len(text) - TILE + 1, TILE):
+                around = tiles.setdefault(text[at : at + TILE], {})
+                sides = text[max(at - SIDE, 0) : at], text[at + TILE : at + TILE + SIDE]
+                around[sides] = min(source, around.get(sides, source))
             size += len(text)
             if size >= AUTOMATON_WORDS:
                 yield compiled()
-                first, codes, size = {}, _WordCodes(), 0
-    if first:
+                tiles, codes, size = {}, _WordCodes(), 0
+    if tiles:
         yield compiled()
 
 
+def _equal(a: str, b: str) -> int:
+    """Length of the common beginning of two short strings."""
+    n = 0
+    for x, y in zip(a, b):
+        if x != y:
+            break
+        n += 1
+    return n
+
+
+def _covered(text: str, doc_id: int, automaton: ahocorasick.Automaton) -> Iterator[tuple[int, int]]:
+    """(from, to) of the stretches of at least a window that stand in an earlier document."""
+    for last, found in automaton.iter(text):
+        end = last + 1
+        start = end - TILE
+        before, after = text[max(start - SIDE, 0) : start], text[end : end + SIDE]
+        for left, right, source in found:
+            if source < doc_id:
+                back = len(left) if before == left else _equal(before[::-1], left[::-1])
+                on = len(right) if after == right else _equal(after, right)
+                if back + TILE + on >= WINDOW:
+                    yield start - back, end + on
+
+
 def _without_passages(docs: list[tuple[int, str | None, list[dict]]]) -> Iterator[tuple[int, str, int, int]]:
     """(doc_id, text, n_words, n_removed) of documents that share a set of automata."""
     words = [(text or "").encode().split() for _, text, _ in docs]
-    ends: list[list[int]] = [[] for _ in docs]
+    cover = [np.zeros(len(own) + 1, np.int64) if doc[2] else None for doc, own in zip(docs, words)]
     passages = {(p["source"], p["passage"]) for _, _, found in docs for p in found or ()}
     for automaton, codes in _automata(sorted(passages)):
-        for i, (doc_id, _, found) in enumerate(docs):
+        for (doc_id, _, found), own, depth in zip(docs, words, cover):
             if found:
-                coded = "".join(map(codes.__getitem__, words[i]))
-                ends[i] += [end for end, source in automaton.iter(coded) if source < doc_id]
-    for (doc_id, _, _), own, found in zip(docs, words, ends):
-        kept = own
-        if found:
-            cover = np.zeros(len(own) + 1, np.int64)
-            at = np.unique(np.array(found))
-            cover[at - WINDOW + 1] += 1
-            cover[at + 1] -= 1
-            kept = [own[i] for i in np.flatnonzero(np.cumsum(cover[:-1]) == 0)]
+                for start, end in _covered("".join(map(codes.__getitem__, own)), doc_id, automaton):
+                    depth[start] += 1
+                    depth[end] -= 1
+    for (doc_id, _, _), own, depth in zip(docs, words, cover):
+        kept = own if depth is None else [own[i] for i in np.flatnonzero(np.cumsum(depth[:-1]) == 0)]
         yield doc_id, b" ".join(kept).decode(), len(own), len(own) - len(kept)
 
 
