@@ -4,8 +4,9 @@ Documents with the same set are one class from the start. For the others:
 
 1. Each set is cut into parts by hash range, a few more parts than two similar
    sets can differ in, so that similar sets have equal parts. Only parts found
-   in several sets matter. The set with the smallest digest of each such part
-   is compared with the others, and confirmed links make the first groups.
+   in several sets matter. One set of each such part leads: it is compared with
+   the others, and confirmed links make the first groups. This is repeated with
+   other leaders for parts that still have sets of several groups.
 2. What is left are sets that share a part with a set of another group. Groups
    are rows of a token-group matrix: each group's union of tokens. A set's
    tokens in that union bound its overlap with every member; only if the bound
@@ -39,6 +40,8 @@ from eventrisk.llm.words import LOWER, Words, map_words, mix, sequence_hashes
 SPARE_PARTS = 3
 #: Sets up to this size are matched by leaving out tokens instead: their parts would often be empty.
 SMALL = 9
+#: Rounds with other leaders before groups are opened.
+LEADER_ROUNDS = 3
 
 
 def shingle_sets(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -121,17 +124,34 @@ def _similar(pairs: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
     return possible.join(a, "a").join(b, "b").select("a", "b", "a_tokens", "b_tokens").mapInArrow(compared, "a long, b long")
 
 
-def _open_groups(members: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
+def _open_parts(members: DataFrame) -> DataFrame:
+    """The rows of (part, digest, component) whose part has sets of several groups."""
+    groups = members.groupBy("part").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return store(members.join(groups.select("part"), "part"))
+
+
+def _leader_pairs(open_parts: DataFrame, turn: int) -> DataFrame:
+    """Pairs (a, b) of each part's leader and its sets of other groups."""
+    leader = F.min_by(F.struct("digest", "component"), F.xxhash64("digest", F.lit(turn))).alias("leader")
+    return (
+        open_parts.join(open_parts.groupBy("part").agg(leader), "part")
+        .where(F.col("component") != F.col("leader.component"))
+        .select(F.col("leader.digest").alias("a"), F.col("digest").alias("b"))
+        .distinct()
+    )
+
+
+def _open_groups(open_parts: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of sets in different groups that share a part and pass the bound of b's group.
 
-    ``members`` has (part, digest, component).
+    The set of the smaller group asks, so a large group is asked once by each outsider.
     """
-    groups = members.groupBy("part").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_parts = store(members.join(groups.select("part"), "part"))
-    by_group = open_parts.select("part", "component").distinct()
+    sizes = open_parts.groupBy("component").agg(F.struct(F.count_distinct("digest"), "component").alias("rank"))
+    ranked = open_parts.join(sizes, "component")
+    by_group = ranked.select("part", "component", "rank").distinct()
     cells = store(
-        open_parts.alias("q")
-        .join(by_group.alias("g"), (F.col("q.part") == F.col("g.part")) & (F.col("q.component") < F.col("g.component")))
+        ranked.alias("q")
+        .join(by_group.alias("g"), (F.col("q.part") == F.col("g.part")) & (F.col("q.rank") < F.col("g.rank")))
         .select("q.digest", F.col("g.component").alias("group"))
         .distinct()
     )
@@ -185,9 +205,9 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
     part_rows = map_words(docs, LOWER, "part long, digest long", parts)
     shared = store(
         part_rows.groupBy("part")
-        .agg(F.min("digest").alias("leader"), F.max("digest").alias("last"))
-        .where(F.col("leader") < F.col("last"))
-        .select("part", "leader")
+        .agg(F.min("digest").alias("low"), F.max("digest").alias("high"))
+        .where("low < high")
+        .select("part")
     )
     members = store(part_rows.join(shared.hint("shuffle_hash"), "part").distinct())
     one_each = (
@@ -196,16 +216,21 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
     tokens = store(
         map_words(docs.join(one_each.hint("shuffle_hash"), "doc_id", "left_semi"), LOWER, "digest long, tokens array<long>", token_rows)
     ).dropDuplicates(["digest"])
-    leads = members.select(F.col("leader").alias("a"), F.col("digest").alias("b")).where("a != b").distinct()
-    links = store(_similar(leads, tokens, percent))
-    groups = connected_components(links)
+    links = None
+    groups = members.select(F.col("digest").alias("node"), F.col("digest").alias("component")).limit(0)
 
     def grouped(rows: DataFrame) -> DataFrame:
         named = groups.withColumnRenamed("node", "digest")
         return rows.join(named, "digest", "left").withColumn("component", F.coalesce("component", "digest"))
 
-    more = _similar(_open_groups(grouped(members.select("part", "digest")), tokens, percent), tokens, percent)
-    groups = connected_components(links.union(more))
+    for turn in range(LEADER_ROUNDS + 1):
+        open_parts = _open_parts(grouped(members))
+        if open_parts.isEmpty():
+            break
+        pairs = _leader_pairs(open_parts, turn) if turn < LEADER_ROUNDS else _open_groups(open_parts, tokens, percent)
+        found = store(_similar(pairs, tokens, percent))
+        links = found if links is None else links.union(found)
+        groups = connected_components(links)
     labelled = store(grouped(sets))
     smallest = labelled.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return labelled.join(smallest.hint("shuffle_hash"), "component").select(
