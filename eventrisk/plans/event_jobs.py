@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventrisk.functions.codes import code_kind, is_valid_code, month_start, normalize_code, parse_day
@@ -228,7 +228,8 @@ def case_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     seen = assigned.select("case_id", parse_day("SQLDATE").alias("date")).distinct()
     last = parse_day("end_day")
     last = F.when(F.col("onset").isNotNull(), F.least(last, F.date_sub("onset", 1))).otherwise(last)
-    calendar = cases.select(
+    # A case whose onset is on or before its first day has no days to cover.
+    calendar = cases.where(last >= parse_day("start_day")).select(
         "case_id", F.explode(F.sequence(parse_day("start_day"), last)).alias("date")
     )
     return calendar.join(seen, ["case_id", "date"], "left_anti")
@@ -288,11 +289,16 @@ def approx_share_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _distinct(column: str) -> Column:
+    """Distinct values by a sketch that is exact for small groups; 0 where all are NULL."""
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(column, 14)), F.lit(0).cast("long"))
+
+
 def approx_distinct_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate distinct article addresses per case and day (2% standard error)."""
+    """Approximate distinct article addresses per case and day (below 1% standard error)."""
     assigned = _assigned(spark, data_dir, ["SQLDATE", "SOURCEURL"])
     return assigned.groupBy("case_id", "SQLDATE").agg(
-        F.approx_count_distinct("SOURCEURL", 0.02).alias("sources")
+        _distinct("SOURCEURL").alias("sources")
     ).select("case_id", parse_day("SQLDATE").alias("date"), "sources")
 
 
@@ -361,7 +367,7 @@ def approx_monthly_country_events(spark: SparkSession, data_dir: str) -> DataFra
     ev = _events(spark, data_dir).where(F.col("Actor1CountryCode").isNotNull())
     return ev.groupBy(
         F.col("Actor1CountryCode").alias("country"), month_start("SQLDATE").alias("month")
-    ).agg(F.approx_count_distinct("GLOBALEVENTID", 0.02).alias("events"))
+    ).agg(_distinct("GLOBALEVENTID").alias("events"))
 
 
 def event_code_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from eventrisk.plans import series as SE
 from eventrisk.schema import DEFAULT_WINDOW, ROOT_CODES, feature_columns
 from eventrisk.sources import store
 from eventrisk.sources import tables as TB
-from eventrisk.sources.sinks import dataset_path, write_table
+from eventrisk.sources.sinks import derived_path, write_table
 
 # Share of the rows, counted from the end of the (date, case_id) order, held out.
 TEST_RATIO = 0.2
@@ -34,13 +34,13 @@ def build_event_features(events: DataFrame, cases: DataFrame, window: int = DEFA
 def event_features(spark: SparkSession, data_dir: str, window: int = DEFAULT_WINDOW) -> DataFrame:
     """The stored feature table of all study cases for ``window``-row frames.
 
-    Built from one scan of the events the first time a job of this
-    application asks for it, then read from storage: the split, the weight,
+    Built from one scan of the events the first time a job asks for it and
+    again when the events or cases have changed; else read from storage: the split, the weight,
     the model and every report start from the same rows, and none of them
     scans the event table again. A build that dies before Spark's commit
     marker is written is simply redone.
     """
-    path = dataset_path(spark, data_dir, "tables", f"event_features_{window}d")
+    path = derived_path(spark, data_dir, ["news_events", "study_cases"], "tables", f"event_features_{window}d")
     cols = ["case_id", "date", *feature_columns(window), "is_anomaly"]
     if not store.exists(spark, f"{path}/_SUCCESS"):
         feats = build_event_features(TB.news_events(spark, data_dir), TB.study_cases(spark, data_dir), window)

@@ -38,6 +38,7 @@ _COUNTS_SCHEMA = T.StructType(
         T.StructField("SQLDATE", T.LongType()),
         T.StructField("EventRootCode", T.StringType()),
         T.StructField("event_count", T.LongType()),
+        T.StructField("submission", T.LongType()),
     ]
 )
 
@@ -123,22 +124,35 @@ def latest_event_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------- incremental counts
 
 
+def _current(parts: DataFrame, batch_col: str = BATCH_COL) -> DataFrame:
+    """The counts of each batch's last submission."""
+    last = parts.groupBy(batch_col).agg(F.max("submission").alias("submission"))
+    return parts.join(last, [batch_col, "submission"])
+
+
 def fold_batches(spark: SparkSession, assigned: DataFrame, table: str, batch_col: str = BATCH_COL) -> int:
-    """Add the counts of batches not yet in ``table``; returns how many were added.
+    """Store the counts of new or changed batches; returns how many there were.
 
-    ``assigned`` holds case-assigned records with a batch key. The batches
-    already stored are read from the table itself (a batch's counts and its
-    record of being applied are written together), so a batch submitted twice
-    or again after a failure is counted once.
+    ``assigned`` holds case-assigned records with a batch key. A batch's counts
+    replace those of its earlier submissions, so a batch delivered in part and
+    then whole, or counted before a case was added, ends with the full count,
+    and one submitted again unchanged adds nothing.
     """
-    stored = store.read_parts(spark, table, _COUNTS_SCHEMA)
-    applied = stored.select(batch_col).distinct()
-    todo = assigned.join(applied, batch_col, "left_anti")
-    counts = C.daily_root_counts(todo, ["case_id", batch_col]).persist()
+    parts = store.read_parts(spark, table, _COUNTS_SCHEMA)
+    keys = ["case_id", batch_col, "SQLDATE", "EventRootCode", "event_count"]
+
+    def state(counts: DataFrame) -> DataFrame:
+        row = F.xxhash64(*(F.coalesce(F.col(c).cast("string"), F.lit("NULL")) for c in keys)).cast("decimal(38,0)")
+        return counts.groupBy(batch_col).agg(F.count("*").alias("n"), F.sum(row).alias("rows"))
+
+    counts = C.daily_root_counts(assigned, ["case_id", batch_col]).select(*keys).persist()
     try:
-        batches = counts.select(batch_col).distinct().count()
+        changed = state(counts).join(state(_current(parts, batch_col)), [batch_col, "n", "rows"], "left_anti").select(batch_col)
+        batches = changed.count()
         if batches:
-            store.append_part(spark, table, counts.select(*_COUNTS_SCHEMA.fieldNames()))
+            submission = (parts.agg(F.max("submission")).first()[0] or 0) + 1
+            fresh = counts.join(changed, batch_col).withColumn("submission", F.lit(submission).cast("long"))
+            store.append_part(spark, table, fresh.select(*_COUNTS_SCHEMA.fieldNames()))
     finally:
         counts.unpersist()
     return batches
@@ -146,7 +160,7 @@ def fold_batches(spark: SparkSession, assigned: DataFrame, table: str, batch_col
 
 def folded_counts(spark: SparkSession, table: str) -> DataFrame:
     """The stored counts summed over batches: per case, day and raw root code."""
-    parts = store.read_parts(spark, table, _COUNTS_SCHEMA)
+    parts = _current(store.read_parts(spark, table, _COUNTS_SCHEMA))
     return parts.groupBy(*COUNT_KEYS).agg(F.sum("event_count").cast("long").alias("event_count"))
 
 
@@ -159,13 +173,10 @@ def publication_day_batches(events: DataFrame, cases: DataFrame) -> DataFrame:
 def incremental_daily_counts_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold each publication day's records into stored per-case daily counts.
 
-    Every publication day is one batch. The whole export is submitted, then
-    submitted again as a late resubmission would be; the second pass finds
-    every batch applied and adds nothing, so the table is the full recount.
+    Every publication day is one batch; only new or changed days are written,
+    so the table is the full recount after any rerun or late delivery.
     """
     table = counts_table(spark, data_dir)
     batches = publication_day_batches(TB.news_events(spark, data_dir), TB.study_cases(spark, data_dir))
-    first = fold_batches(spark, batches, table)
-    again = fold_batches(spark, batches, table)
-    log.info("daily counts: batches applied=%d reapplied=%d", first, again)
+    log.info("daily counts: batches applied=%d", fold_batches(spark, batches, table))
     return folded_counts(spark, table)

@@ -24,7 +24,7 @@ from eventrisk.plans.labeled_jobs import distinct_delivered, rolling_features_pe
 from eventrisk.schema import DEFAULT_WINDOW, ROOT_CODES, feature_columns
 from eventrisk.sources import store
 from eventrisk.sources import tables as TB
-from eventrisk.sources.sinks import dataset_path, output_root, write_and_reload, write_table
+from eventrisk.sources.sinks import derived_path, output_root, write_and_reload, write_table
 
 log = logging.getLogger(__name__)
 
@@ -33,11 +33,11 @@ MODEL_NAME = "early_warning"
 
 
 def model_path(spark: SparkSession, data_dir: str, name: str = MODEL_NAME) -> str:
-    return dataset_path(spark, data_dir, "models", name)
+    return derived_path(spark, data_dir, ["news_events", "study_cases"], "models", name)
 
 
 def _table_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    return dataset_path(spark, data_dir, "tables", name)
+    return derived_path(spark, data_dir, ["news_events", "study_cases"], "tables", name)
 
 
 def _stored(spark: SparkSession, path: str) -> DataFrame | None:
@@ -126,9 +126,7 @@ def historical_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     feats = feature_columns(DEFAULT_WINDOW)
     split = split_features(event_features(spark, data_dir, DEFAULT_WINDOW))
     profile = _timeline(M.score(model, split, feats), ["split"])
-    path = _table_path(spark, data_dir, "risk_profile")
-    write_table(profile, path)
-    return spark.read.parquet(path).select(*profile.columns)
+    return write_and_reload(spark, profile, "risk_profile")
 
 
 def risk_alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,14 +18,20 @@ from eventrisk.sources.sinks import dataset_path
 from eventrisk.streaming import case_stream as CS
 
 
+#: Files that one batch takes, so that a stopped first run has progress to resume from.
+FILES_PER_BATCH = 200
+
+
 def _paths(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
     base = dataset_path(spark, data_dir, "streams", name)
     return f"{base}/table", f"{base}/checkpoint"
 
 
-def case_counts(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+def case_counts(spark: SparkSession, data_dir: str, files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
     """Per-case counts by day, raw root code and quad class, brought up to date."""
-    table, checkpoint = _paths(spark, data_dir, "case_counts")
+    # Other cases need other counts of the records already seen, so they start a stream of their own.
+    cases = store.fingerprint(spark, TB.table_path(data_dir, "study_cases"))
+    table, checkpoint = _paths(spark, data_dir, f"case_counts-{cases}")
     events = CS.event_stream(spark, TB.table_path(data_dir, "news_events"), files_per_batch)
     return CS.maintain_case_counts(spark, events, TB.study_cases(spark, data_dir), table, checkpoint)
 
@@ -55,7 +61,7 @@ def streaming_conflict_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the event stream to the events table, dropping re-sent copies."""
     table, checkpoint = _paths(spark, data_dir, "events")
-    events = CS.event_stream(spark, TB.table_path(data_dir, "news_events"))
+    events = CS.event_stream(spark, TB.table_path(data_dir, "news_events"), FILES_PER_BATCH)
     CS.run_to_end(events, checkpoint, lambda batch, _id: append_new_events(batch.sparkSession, batch, table))
     return read_events(spark, table).select("GLOBALEVENTID", "DATEADDED", "SQLDATE", "EventRootCode", "NumMentions")
 
@@ -63,7 +69,7 @@ def streaming_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert each arriving record so the table holds the latest version per event id."""
     table, checkpoint = _paths(spark, data_dir, "latest_events")
-    events = CS.event_stream(spark, TB.table_path(data_dir, "news_events"))
+    events = CS.event_stream(spark, TB.table_path(data_dir, "news_events"), FILES_PER_BATCH)
     CS.run_to_end(events, checkpoint, lambda batch, _id: upsert_latest(batch.sparkSession, batch, table))
     latest = store.read_or_empty(spark, table, S.NEWS_EVENTS)
     return latest.select("GLOBALEVENTID", "DATEADDED", "SQLDATE", "EventRootCode", "NumMentions", "AvgTone")

@@ -73,7 +73,7 @@ def _parse_one(path: str, content: bytes) -> pd.DataFrame:
     )
     for c in [*ROOT_CODES, "is_anomaly"]:
         src = by_key.get(c)
-        out[c] = pd.to_numeric(raw[src], errors="coerce") if src is not None else float("nan")
+        out[c] = pd.to_numeric(raw[src], errors="raise") if src is not None else float("nan")
     out.insert(0, "case_id", case_from_file_name(path))
     out["source"] = path
     out["error"] = None
@@ -84,7 +84,7 @@ def _error_row(path: str, reason: str) -> pd.DataFrame:
     row = {c: [None] for c in _OUT_COLUMNS}
     row["case_id"] = [case_from_file_name(path)]
     row["source"] = [path]
-    row["error"] = [reason[:500]]
+    row["error"] = [reason]
     return pd.DataFrame(row)
 
 

@@ -11,10 +11,12 @@ be visible to the executors.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from eventrisk.schema import ROOT_CODES
+from eventrisk.sources import store
 
 OUTPUT_DIR_KEY = "spark.eventrisk.output.dir"
 
@@ -43,13 +45,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def output_root(spark: SparkSession) -> str:
-    """Root folder of this application's outputs."""
+    """Root folder of all outputs: the same for every application, so that later runs find them."""
     base = _conf(spark, OUTPUT_DIR_KEY)
     if not base:
         base = checkpoint_dir(spark).rstrip("/")
         base = base.rsplit("/", 1)[0] if _is_checkpoint_run_dir(base) else base
         base = f"{base}/eventrisk"
-    return f"{base.rstrip('/')}/{spark.sparkContext.applicationId}"
+    return base.rstrip("/")
 
 
 def _is_checkpoint_run_dir(path: str) -> bool:
@@ -81,6 +83,16 @@ def dataset_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
     return output_path(spark, dataset_tag(data_dir), *parts)
 
 
+def derived_path(spark: SparkSession, data_dir: str, inputs: list[str], *parts: str) -> str:
+    """Output location of something computed from whole input tables.
+
+    It changes with the tables' files, so a result is used again only while
+    its inputs are as they were.
+    """
+    state = "-".join(store.fingerprint(spark, f"{data_dir.rstrip('/')}/{name}.parquet") for name in inputs)
+    return dataset_path(spark, data_dir, *parts[:-1], f"{parts[-1]}-{state}")
+
+
 def ordered_columns(df: DataFrame, first: list[str]) -> list[str]:
     """``first`` columns, then the rest in their current order."""
     return [*[c for c in first if c in df.columns], *[c for c in df.columns if c not in first]]
@@ -103,12 +115,14 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", date_first: bool
 
 def write_and_reload(spark: SparkSession, df: DataFrame, name: str, fmt: str = "parquet",
                      date_first: bool = True) -> DataFrame:
-    """Write ``df`` as the job's table ``name`` and return the stored table.
+    """Write ``df`` as a new version of the job's table ``name`` and return the stored rows.
+
+    Each write has a folder of its own, so results returned before stay readable.
 
     Reading the stored table back cuts the lineage, so later steps of the job
     (reports, counts) do not recompute the plan.
     """
-    path = output_path(spark, "tables", name)
+    path = output_path(spark, "tables", name, uuid.uuid4().hex)
     write_table(df, path, fmt, date_first)
     reader = spark.read.format(fmt)
     if fmt == "csv":

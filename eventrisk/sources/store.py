@@ -12,6 +12,8 @@ the same code works on local disk, HDFS or an object store.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 VERSION_PREFIX = "v="
@@ -30,6 +32,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A short hash of the names, sizes and times of the files under ``path``."""
+    fs, hpath, _ = _fs(spark, path)
+    files, found = fs.listFiles(hpath, True), []
+    while files.hasNext():
+        status = files.next()
+        found.append(f"{status.getPath().getName()}:{status.getLen()}:{status.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()[:10]
+
+
 def _complete(spark: SparkSession, table: str, prefix: str) -> list[int]:
     fs, hpath, jvm = _fs(spark, table)
     if not fs.exists(hpath):

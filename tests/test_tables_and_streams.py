@@ -12,7 +12,10 @@ from eventrisk import schema as S
 from eventrisk.operators import counts as C
 from eventrisk.operators.cases import assign_cases
 from eventrisk.plans.ingest_jobs import append_new_events, fold_batches, folded_counts, read_events
+from eventrisk.plans import event_jobs as E
 from eventrisk.sources import store
+from eventrisk.sources import tables as TB
+from eventrisk.sources.sinks import derived_path, write_and_reload
 from eventrisk.sources.labeled_files import read_labeled_folder
 from eventrisk.streaming import case_stream as CS
 
@@ -75,6 +78,38 @@ def test_fold_batches_any_order_once(spark, tmp_path):
     assert rows_of(folded_counts(spark, table).select(*want.columns)) == rows_of(want)
 
 
+def test_fold_batches_replaces_a_partly_delivered_day(spark, tmp_path):
+    assigned = assign_cases(events_frame(spark), cases_frame(spark), keep=["SQLDATE", "EventRootCode"]).withColumn("batch", F.lit("day"))
+    table = str(tmp_path / "counts")
+    assert fold_batches(spark, assigned.limit(1), table) == 1
+    assert fold_batches(spark, assigned, table) == 1
+    assert fold_batches(spark, assigned, table) == 0
+    want = C.daily_root_counts(assigned)
+    assert rows_of(folded_counts(spark, table).select(*want.columns)) == rows_of(want)
+
+
+def test_approximate_counts_stay_within_five_percent(spark, mid_dir):
+    events = TB.news_events(spark, mid_dir).where("Actor1CountryCode IS NOT NULL")
+    month = F.to_date(F.substring(F.col("SQLDATE").cast("string"), 1, 6), "yyyyMM").alias("month")
+    exact = events.groupBy(F.col("Actor1CountryCode").alias("country"), month).agg(F.count_distinct("GLOBALEVENTID").alias("n"))
+    both = E.approx_monthly_country_events(spark, mid_dir).join(exact, ["country", "month"])
+    assert both.count() == exact.count()
+    assert both.where("abs(events - n) > 0.05 * n").count() == 0
+
+
+def test_results_outlive_a_second_write_and_inputs_name_derived_tables(spark, tmp_path):
+    first = write_and_reload(spark, spark.range(3), "twice_written")
+    write_and_reload(spark, spark.range(5), "twice_written")
+    assert first.count() == 3
+    data = str(tmp_path)
+    spark.range(2).write.parquet(f"{data}/t.parquet")
+    before = derived_path(spark, data, ["t"], "tables", "x")
+    assert before == derived_path(spark, data, ["t"], "tables", "x")
+    assert spark.sparkContext.applicationId not in before
+    spark.range(1).write.mode("append").parquet(f"{data}/t.parquet")
+    assert before != derived_path(spark, data, ["t"], "tables", "x")
+
+
 def test_count_stream_resumes_without_loss_or_double_count(spark, tmp_path):
     ev = events_frame(spark, n=400, seed=3)
     cases = cases_frame(spark)
