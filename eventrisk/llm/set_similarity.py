@@ -5,16 +5,17 @@ Documents with the same set are one class from the start. For the others:
 1. Each set is cut into parts by hash range, a few more parts than two similar
    sets can differ in, so that similar sets have equal parts. Only parts found
    in several sets matter. One set of each such part leads: it is compared with
-   the others, and confirmed links make the first groups. This is repeated with
-   other leaders for parts that still have sets of several groups.
-2. What is left are sets that share a part with a set of another group. Groups
-   are rows of a token-group matrix: each group's union of tokens. A set's
-   tokens in that union bound its overlap with every member; only if the bound
-   allows a link is the group opened, and its members that share a part with
-   the set are compared.
-
-So a group of thousands of near copies costs one comparison for each copy and
-part, not one for each pair, and no link between groups is lost.
+   the others, and confirmed links make the first groups.
+2. What is left are sets that share a part with a set they are not linked with.
+   They are partitioned by their most frequent part, which gathers similar sets.
+   These partitions are the rows of a token-group matrix: each has the union of
+   its members' tokens. A set is held against the partitions that it shares a
+   part with. Its tokens in the union bound its overlap with every member; only
+   if the bound allows a link is the partition opened and the set compared.
+
+Partitions are held and asked in blocks of a bounded number of tokens, so many
+sets that are almost similar enough take neither one task nor one row for each
+pair, and no link is lost.
 
 Rules: words stand between ASCII whitespace, A-Z lower-cased. A text of fewer
 words than a shingle has one shingle of all its words. NULL and blank texts have
@@ -25,11 +26,13 @@ an empty result. Other columns are not looked at.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventrisk.llm.components import connected_components
@@ -40,8 +43,8 @@ from eventrisk.llm.words import LOWER, Words, map_words, mix, sequence_hashes
 SPARE_PARTS = 3
 #: Sets up to this size are matched by leaving out tokens instead: their parts would often be empty.
 SMALL = 9
-#: Rounds with other leaders before groups are opened.
-LEADER_ROUNDS = 3
+#: Tokens of a block of sets that one task compares with another block.
+BLOCK_TOKENS = 1 << 18
 
 
 def shingle_sets(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -71,12 +74,15 @@ def size_classes(percent: int, largest: int) -> np.ndarray:
     return np.array(bounds)
 
 
-def _part_rows(tokens: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """(part hash, index of its set) for the parts of every set, as its own and the next size class cut them."""
+def _part_rows(tokens: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(part hash, index of its set, cut) for the parts of every set, as its own and the next size class cut them.
+
+    ``cut % 8`` tells how many parts of that cut a set has in common with any similar one, at the least.
+    """
     sizes = np.diff(first)
     bounds = size_classes(percent, int(sizes.max(initial=1)) * 2)
     set_of = np.repeat(np.arange(len(sizes)), sizes)
-    hashes, sets = [], []
+    hashes, sets, cuts = [], [], []
     for shift in (0, 1):
         kind = np.searchsorted(bounds, sizes, side="right") - 1 + shift
         largest = bounds[np.minimum(kind + 1, len(bounds) - 1)] - 1
@@ -91,6 +97,9 @@ def _part_rows(tokens: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.
             label = part[new] * np.uint64(1 << 20) + kind[set_of[new]].astype(np.uint64)
             hashes.append(mix(total ^ mix(label + np.uint64(1)))[keep])
             sets.append(set_of[new][keep])
+            # Of the equal parts of two similar sets, only those that are empty in both have no row.
+            empty = parts.astype(np.int64) - np.bincount(set_of[new], minlength=len(sizes))
+            cuts.append((kind * 8 + np.maximum(SPARE_PARTS + 1 - empty, 1))[set_of[new]][keep])
     # A small set and one that is similar to it are equal once the few tokens they differ in are left out.
     for i in np.flatnonzero((sizes > 0) & (sizes * percent <= SMALL * 100)):
         own = mix(tokens[first[i] : first[i + 1]])
@@ -99,7 +108,9 @@ def _part_rows(tokens: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.
         left = own.sum(dtype=np.uint64, keepdims=True) - np.array(out, np.uint64)
         hashes.append(mix(left ^ np.uint64(0x5BD1E995)))
         sets.append(np.full(len(out), i))
-    return np.concatenate([tokens[:0], *hashes]), np.concatenate([np.zeros(0, np.int64), *sets])
+        cuts.append(np.ones(len(out), np.int64))
+    none = np.zeros(0, np.int64)
+    return np.concatenate([tokens[:0], *hashes]), np.concatenate([none, *sets]), np.concatenate([none, *cuts])
 
 
 def _similar(pairs: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
@@ -117,8 +128,8 @@ def _similar(pairs: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * shared >= percent * (len(both) - shared))
             yield pa.RecordBatch.from_arrays([batch.column(0).filter(pa.array(keep)), batch.column(1).filter(pa.array(keep))], names=["a", "b"])
 
-    a = tokens.select(F.col("digest").alias("a"), F.col("tokens").alias("a_tokens"), F.size("tokens").alias("a_size"))
-    b = tokens.select(F.col("digest").alias("b"), F.col("tokens").alias("b_tokens"), F.size("tokens").alias("b_size"))
+    a = tokens.select(F.col("digest").alias("a"), F.col("tokens").alias("a_tokens"), F.col("size").alias("a_size"))
+    b = tokens.select(F.col("digest").alias("b"), F.col("tokens").alias("b_tokens"), F.col("size").alias("b_size"))
     sized = pairs.join(a.select("a", "a_size"), "a").join(b.select("b", "b_size"), "b")
     possible = sized.where(F.least("a_size", "b_size") * 100 >= percent * F.greatest("a_size", "b_size")).select("a", "b")
     return possible.join(a, "a").join(b, "b").select("a", "b", "a_tokens", "b_tokens").mapInArrow(compared, "a long, b long")
@@ -130,54 +141,76 @@ def _open_parts(members: DataFrame) -> DataFrame:
     return store(members.join(groups.select("part"), "part"))
 
 
-def _leader_pairs(open_parts: DataFrame, turn: int) -> DataFrame:
-    """Pairs (a, b) of each part's leader and its sets of other groups."""
-    leader = F.min_by(F.struct("digest", "component"), F.xxhash64("digest", F.lit(turn))).alias("leader")
-    return (
-        open_parts.join(open_parts.groupBy("part").agg(leader), "part")
-        .where(F.col("component") != F.col("leader.component"))
-        .select(F.col("leader.digest").alias("a"), F.col("digest").alias("b"))
+def _leader_pairs(members: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each part's leader and its other sets."""
+    leaders = members.groupBy("part").agg(F.min("digest").alias("a"))
+    return members.withColumnRenamed("digest", "b").join(leaders, "part").where("a != b").select("a", "b").distinct()
+
+
+def _flat(sets: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """(tokens, first) of a column of token lists, as ``shingle_sets`` gives them."""
+    lists = sets.column("tokens")
+    return pc.list_flatten(lists).to_numpy(), np.cumsum([0, *pc.list_value_length(lists).to_numpy()])
+
+
+def _compare_blocks(percent: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Links (a, b) between the sets of two blocks (digest, component, tokens), enough to join all that are linked."""
+
+    def compare(held: pa.Table, asked: pa.Table) -> pa.Table:
+        links = [np.zeros((0, 2), np.int64)]
+        if held.num_rows and asked.num_rows:
+            (members, first), (tokens, begin) = _flat(held), _flat(asked)
+            sizes = np.diff(first)
+            order = np.argsort(members, kind="stable")
+            union, owner = members[order], np.repeat(np.arange(len(sizes)), sizes)[order]
+            low, high = np.searchsorted(union, tokens), np.searchsorted(union, tokens, side="right")
+            in_union = np.diff(np.concatenate([[0], np.cumsum(high > low)])[begin])
+            names, groups = held.column("digest").to_numpy(), held.column("component").to_numpy().copy()
+            digests, own = asked.column("digest").to_numpy(), asked.column("component").to_numpy()
+            for i in np.flatnonzero(in_union * 100 >= np.diff(begin) * percent):
+                start, count = low[begin[i] : begin[i + 1]], (high - low)[begin[i] : begin[i + 1]]
+                rows = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
+                shared = np.bincount(owner[rows], minlength=len(sizes))
+                near = np.flatnonzero((shared * 100 >= (len(start) + sizes - shared) * percent) & (groups != own[i]))
+                found, one = np.unique(groups[near], return_index=True)
+                links.append(np.stack([np.full(len(one), digests[i]), names[near[one]]], axis=1))
+                if len(found) > 1:
+                    groups[np.isin(groups, found)] = found[0]
+        a, b = np.concatenate(links).T
+        return pa.table({"a": a, "b": b})
+
+    return compare
+
+
+def _open_partitions(open_parts: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between similar sets that share a part and are in different groups so far."""
+    ranked = open_parts.join(open_parts.groupBy("part").count(), "part")
+    largest = F.max(F.struct("count", "part")).getField("part").alias("partition")
+    held = store(ranked.groupBy("digest", "component").agg(largest).join(tokens.select("digest", "size"), "digest"))
+    rows = store(open_parts.select("part", "digest").join(held, "digest"))
+    present = rows.select("part", F.col("partition").alias("other")).distinct()
+    asked = store(
+        rows.join(present, "part")
+        .where("partition <= other")
+        .select("digest", "component", "size", F.col("other").alias("partition"))
         .distinct()
     )
 
+    def blocks(sets: DataFrame, name: str) -> DataFrame:
+        return sets.groupBy("partition").agg(F.ceil(F.sum("size") / BLOCK_TOKENS).cast("int").alias(name))
 
-def _open_groups(open_parts: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of sets in different groups that share a part and pass the bound of b's group.
+    counts = blocks(held, "n_held").join(blocks(asked, "n_asked"), "partition")
 
-    The set of the smaller group asks, so a large group is asked once by each outsider.
-    """
-    sizes = open_parts.groupBy("component").agg(F.struct(F.count_distinct("digest"), "component").alias("rank"))
-    ranked = open_parts.join(sizes, "component")
-    by_group = ranked.select("part", "component", "rank").distinct()
-    cells = store(
-        ranked.alias("q")
-        .join(by_group.alias("g"), (F.col("q.part") == F.col("g.part")) & (F.col("q.rank") < F.col("g.rank")))
-        .select("q.digest", F.col("g.component").alias("group"))
-        .distinct()
-    )
-    of_group = open_parts.select("digest", F.col("component").alias("group")).distinct()
-    union = (
-        of_group.join(cells.select("group").distinct(), "group")
-        .join(tokens, "digest")
-        .select("group", F.explode("tokens").alias("token"))
-        .distinct()
-    )
-    queries = cells.join(tokens, "digest").select("digest", "group", F.size("tokens").alias("size"), F.explode("tokens").alias("token"))
-    allowed = (
-        queries.join(union, ["group", "token"])
-        .groupBy("digest", "group", "size")
-        .count()
-        .where(F.col("count") * 100 >= F.col("size") * percent)
-        .select("digest", "group")
-    )
-    a, b = open_parts.alias("a"), open_parts.alias("b")
-    return (
-        allowed.alias("c")
-        .join(a, F.col("a.digest") == F.col("c.digest"))
-        .join(b, (F.col("b.part") == F.col("a.part")) & (F.col("b.component") == F.col("c.group")))
-        .select(F.col("a.digest").alias("a"), F.col("b.digest").alias("b"))
-        .distinct()
-    )
+    def dealt(sets: DataFrame, own: str, other: str) -> DataFrame:
+        """Each set in its block, once for every block of the other side."""
+        block = F.pmod(F.xxhash64("digest"), F.col(f"n_{own}")).cast("int").alias(own)
+        turns = F.explode(F.sequence(F.lit(0), F.col(f"n_{other}") - 1)).alias(other)
+        placed = sets.join(counts, "partition").select("partition", "digest", "component", block, turns)
+        rows = placed.join(tokens.select("digest", "tokens"), "digest")
+        # New names for the columns that both sides have from the same table.
+        return rows.select(*(F.col(c).alias(c) for c in rows.columns)).groupBy("partition", "held", "asked")
+
+    return dealt(held, "held", "asked").cogroup(dealt(asked, "asked", "held")).applyInArrow(_compare_blocks(percent), "a long, b long")
 
 
 def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
@@ -193,45 +226,44 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
 
     def parts(_: np.ndarray, words: Words) -> dict[str, np.ndarray]:
         tokens, first = shingle_sets(words, length)
-        hashes, sets = _part_rows(tokens, first, percent)
-        return {"part": hashes.view(np.int64), "digest": _digests(tokens, first)[sets].view(np.int64)}
+        hashes, sets, cuts = _part_rows(tokens, first, percent)
+        return {"part": hashes.view(np.int64), "digest": _digests(tokens, first)[sets].view(np.int64), "cut": cuts}
 
     def token_rows(ids: np.ndarray, words: Words) -> dict[str, np.ndarray | pa.Array]:
         tokens, first = shingle_sets(words, length)
         lists = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(tokens.view(np.int64)))
-        return {"digest": _digests(tokens, first).view(np.int64), "tokens": lists}
+        return {"digest": _digests(tokens, first).view(np.int64), "size": np.diff(first), "tokens": lists}
 
     sets = store(map_words(docs, LOWER, "doc_id long, n_shingles long, digest long", described))
-    part_rows = map_words(docs, LOWER, "part long, digest long", parts)
+    part_rows = map_words(docs, LOWER, "part long, digest long, cut long", parts)
     shared = store(
         part_rows.groupBy("part")
         .agg(F.min("digest").alias("low"), F.max("digest").alias("high"))
         .where("low < high")
         .select("part")
     )
-    members = store(part_rows.join(shared.hint("shuffle_hash"), "part").distinct())
+    in_common = F.count("*").over(Window.partitionBy("digest", "cut"))
+    members = store(
+        part_rows.join(shared.hint("shuffle_hash"), "part")
+        .distinct()
+        .withColumn("in_common", in_common)
+        .where("in_common >= cut % 8")
+        .select("part", "digest")
+    )
     one_each = (
         sets.join(members.select("digest").distinct(), "digest").groupBy("digest").agg(F.min("doc_id").alias("doc_id")).select("doc_id")
     )
     tokens = store(
-        map_words(docs.join(one_each.hint("shuffle_hash"), "doc_id", "left_semi"), LOWER, "digest long, tokens array<long>", token_rows)
+        map_words(docs.join(one_each.hint("shuffle_hash"), "doc_id", "left_semi"), LOWER, "digest long, size long, tokens array<long>", token_rows)
     ).dropDuplicates(["digest"])
-    links = None
-    groups = members.select(F.col("digest").alias("node"), F.col("digest").alias("component")).limit(0)
 
-    def grouped(rows: DataFrame) -> DataFrame:
-        named = groups.withColumnRenamed("node", "digest")
+    def grouped(rows: DataFrame, links: DataFrame) -> DataFrame:
+        named = connected_components(links).withColumnRenamed("node", "digest")
         return rows.join(named, "digest", "left").withColumn("component", F.coalesce("component", "digest"))
 
-    for turn in range(LEADER_ROUNDS + 1):
-        open_parts = _open_parts(grouped(members))
-        if open_parts.isEmpty():
-            break
-        pairs = _leader_pairs(open_parts, turn) if turn < LEADER_ROUNDS else _open_groups(open_parts, tokens, percent)
-        found = store(_similar(pairs, tokens, percent))
-        links = found if links is None else links.union(found)
-        groups = connected_components(links)
-    labelled = store(grouped(sets))
+    led = store(_similar(_leader_pairs(members), tokens, percent))
+    rest = store(_open_partitions(_open_parts(grouped(members, led)), tokens, percent))
+    labelled = store(grouped(sets, led.union(rest)))
     smallest = labelled.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return labelled.join(smallest.hint("shuffle_hash"), "component").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")
