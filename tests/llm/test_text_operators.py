@@ -91,8 +91,7 @@ def test_common_lines(docs, rows, keep_first):
         assert (got[i]["text"], got[i]["n_lines"], got[i]["n_dropped"]) == ("\n".join(kept), len(lines), len(lines) - len(kept))
 
 
-@pytest.mark.parametrize(("length", "percent"), [(3, 90), (5, 80), (1, 80)])
-def test_similar_documents(docs, rows, length, percent):
+def groups_by_all_pairs(rows, length, percent):
     sets = {}
     for i, x in rows.items():
         words = (x or "").translate(LOWER).encode().split()
@@ -103,8 +102,26 @@ def test_similar_documents(docs, rows, length, percent):
             if sets[i] and 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j]) and group[i] != group[j]:
                 low, high = sorted((group[i], group[j]))
                 group = {k: low if g == high else g for k, g in group.items()}
+    return {i: (len(sets[i]), group[i]) for i in sets}
+
+
+@pytest.mark.parametrize(("length", "percent"), [(3, 90), (5, 80), (1, 80)])
+def test_similar_documents(docs, rows, length, percent):
     got = by_id(set_similarity.similar_documents(docs, length, percent))
-    assert {i: (r["n_shingles"], r["component_id"]) for i, r in got.items()} == {i: (len(sets[i]), group[i]) for i in sets}
+    assert {i: (r["n_shingles"], r["component_id"]) for i, r in got.items()} == groups_by_all_pairs(rows, length, percent)
+
+
+def test_similar_documents_in_many_blocks(spark, monkeypatch):
+    """Versions of one text, many of them just below the similarity, so that leaders leave most links to find."""
+    monkeypatch.setattr(set_similarity, "BLOCK_TOKENS", 500)
+    rng = random.Random(3)
+    base = [f"w{k}" for k in range(100)]
+    rows = {i: " ".join(rng.choice("xyz") if rng.random() < 0.03 else w for w in base) for i in range(150)}
+    docs = spark.createDataFrame([*rows.items()], "doc_id long, text string")
+    expected = groups_by_all_pairs(rows, 3, 90)
+    assert 1 < len({group for _, group in expected.values()}) < len(rows)
+    got = by_id(set_similarity.similar_documents(docs, 3, 90))
+    assert {i: (r["n_shingles"], r["component_id"]) for i, r in got.items()} == expected
 
 
 def test_benchmark_text(spark, docs, rows):
