@@ -78,9 +78,14 @@ def control_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_and_reload(spark, series, "control_series")
 
 
+def _stored_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labeled series of all cases, stored so that numbering its rows doesn't scan the events again."""
+    return write_and_reload(spark, SE.labeled_series(_events(spark, data_dir), _cases(spark, data_dir)), "labeled_series")
+
+
 def unified_labeled_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """All conflict and control series in one table, ``pos`` by case then date."""
-    unified = SE.unified_series(_events(spark, data_dir), _cases(spark, data_dir))
+    unified = SE.unified_series(_stored_series(spark, data_dir))
     stored = write_and_reload(spark, unified, "unified_labeled_series")
     _print_labels("unified", stored)
     return stored
@@ -88,7 +93,7 @@ def unified_labeled_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pooled_unified_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unified rows without a case column, ``pos`` by date then case."""
-    pooled = SE.pooled_series(_events(spark, data_dir), _cases(spark, data_dir))
+    pooled = SE.pooled_series(_stored_series(spark, data_dir))
     return write_and_reload(spark, pooled, "pooled_unified_series")
 
 

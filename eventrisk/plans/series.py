@@ -52,14 +52,12 @@ def control_series(events: DataFrame, cases: DataFrame) -> DataFrame:
     return labeled_series(events, control_cases(cases))
 
 
-def unified_series(events: DataFrame, cases: DataFrame) -> DataFrame:
-    """Conflict and control series in one table, with ``pos`` by case then date."""
-    series = labeled_series(events, cases)
+def unified_series(series: DataFrame) -> DataFrame:
+    """The labeled series with ``pos`` by case then date. Reads ``series`` twice, so it should be a stored table."""
     return position_by_case(series, "pos").select("pos", *SERIES_COLUMNS)
 
 
-def pooled_series(events: DataFrame, cases: DataFrame) -> DataFrame:
-    """The unified rows without a case column, ``pos`` by date then case_id."""
-    series = labeled_series(events, cases)
+def pooled_series(series: DataFrame) -> DataFrame:
+    """The labeled series without a case column, ``pos`` by date then case_id. Reads ``series`` twice as well."""
     cols = [c for c in SERIES_COLUMNS if c != "case_id"]
     return position_by_date(series, "pos").select("pos", *cols)
