@@ -72,10 +72,6 @@ def named_case(cases: DataFrame, case_id: str) -> DataFrame:
     return one
 
 
-def filter_period(events: DataFrame, start_day: int, end_day: int) -> DataFrame:
-    """Events whose SQLDATE lies in [start_day, end_day], both ends included."""
-    return events.where(F.col("SQLDATE").between(start_day, end_day))
-
 
 def filter_countries(events: DataFrame, countries: list[str]) -> DataFrame:
     """Events with any of the three country columns in ``countries`` (exact)."""

@@ -82,11 +82,6 @@ LABELED_DAYS = T.StructType(
 )
 
 
-def share_columns() -> list[str]:
-    """Names of the wide share columns, 01..20."""
-    return list(ROOT_CODES)
-
-
 def feature_columns(window: int = DEFAULT_WINDOW) -> list[str]:
     """Rolling feature names in model order: mean then std for each code."""
     out = []

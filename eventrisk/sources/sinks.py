@@ -15,7 +15,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventrisk.schema import ROOT_CODES
 from eventrisk.sources import store
 
 OUTPUT_DIR_KEY = "spark.eventrisk.output.dir"
@@ -129,7 +128,3 @@ def write_and_reload(spark: SparkSession, df: DataFrame, name: str, fmt: str = "
         reader = reader.option("header", True).option("inferSchema", True)
     stored = reader.load(path)
     return stored.select(*df.columns)
-
-
-def share_cols() -> list[str]:
-    return list(ROOT_CODES)

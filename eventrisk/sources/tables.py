@@ -18,12 +18,9 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, path: str, declared, fmt: str = "parquet") -> DataFrame:
-    """Read ``path`` in ``fmt`` with a declared schema, columns matched by name."""
-    reader = spark.read.format(fmt).schema(declared)
-    if fmt == "csv":
-        reader = reader.option("header", True).option("enforceSchema", False)
-    return reader.load(path)
+def read_table(spark: SparkSession, path: str, declared) -> DataFrame:
+    """Read ``path`` with a declared schema, columns matched by name."""
+    return spark.read.schema(declared).parquet(path)
 
 
 def news_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,11 +28,6 @@ def news_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, table_path(data_dir, "news_events"), S.NEWS_EVENTS)
 
 
-def scan_events(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
-    """The event columns a job needs; by default the six of the share pipeline."""
-    cols = columns or ["SQLDATE", "EventRootCode", "QuadClass", *S.COUNTRY_COLUMNS]
-    return news_events(spark, data_dir).select(*cols)
-
 
 def study_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The study cases: countries, period, optional onset and lead time."""
@@ -67,8 +59,3 @@ def delivered_series(spark: SparkSession, data_dir: str) -> DataFrame:
         *[nan_to_null(f"root_{c}").alias(c) for c in S.ROOT_CODES],
         nan_to_null("is_anomaly").alias("is_anomaly"),
     )
-
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Drop exact repeats; partial aggregation runs before the shuffle."""
-    return df.dropDuplicates()
