@@ -56,13 +56,13 @@ def position_by_case(df: DataFrame, pos_col: str = "pos") -> DataFrame:
     return with_position(df, "case_id", [F.col("date")], pos_col)
 
 
-def chronological_split(df: DataFrame, test_ratio: float = 0.2) -> DataFrame:
-    """Mark the first ``floor(n * (1 - test_ratio))`` rows by (date, case_id) as train.
+def chronological_split(df: DataFrame, test_ratio: float = 0.2, then_by: tuple[str, ...] = ("case_id",)) -> DataFrame:
+    """Mark the first ``floor(n * (1 - test_ratio))`` rows by date, then ``then_by``, as train.
 
     No shuffling of rows: the split is positional, so a date can fall on both
     sides. The cut is computed in double precision.
     """
-    with_pos = position_by_date(df, "pos", total_col="_total")
+    with_pos = with_position(df, "date", list(then_by), "pos", total_col="_total")
     cut = F.floor(F.col("_total").cast("double") * F.lit(1.0 - test_ratio))
     return with_pos.withColumn(
         "split", F.when(F.col("pos") < cut, F.lit("train")).otherwise(F.lit("test"))

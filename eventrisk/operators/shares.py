@@ -24,6 +24,7 @@ def share_matrix(
     keys: list[str] | None = None,
     carry: list[str] | None = None,
     codes: list[str] | None = None,
+    total: str | None = None,
 ) -> DataFrame:
     """Wide daily shares: one row per key and day, one column per root code.
 
@@ -31,7 +32,8 @@ def share_matrix(
     count per code are accumulated together, partially before the shuffle,
     which avoids the two shuffles of a pivot. Codes are zero-padded first;
     absent codes are 0.0. ``carry`` columns are constant per key (such as a
-    case's onset) and are grouped on alongside the key.
+    case's onset) and are grouped on alongside the key. ``total`` names a last
+    column for the day's row count, if it is wanted.
     """
     keys = ["case_id"] if keys is None else keys
     carry = carry or []
@@ -46,6 +48,7 @@ def share_matrix(
         *carry,
         parse_day("SQLDATE").alias("date"),
         *[(F.col(f"_n{c}") / F.col("_n")).alias(c) for c in codes],
+        *([F.col("_n").alias(total)] if total else []),
     )
 
 
@@ -93,22 +96,28 @@ def seen_in_key(long: DataFrame, keys: list[str], code_col: str = "code", value_
     return long.withColumn("_seen", F.max(value_col).over(w)).where(F.col("_seen") > 0).drop("_seen")
 
 
-def code_day_shares(assigned: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Daily shares of every normalized code value, invalid ones and NULL included."""
+def matrix_of_counts(counts: DataFrame, keys: list[str], codes: list[str]) -> DataFrame:
+    """Wide daily shares from rows of ``keys``, SQLDATE, code and event_count, as ``share_matrix`` gives them."""
+    of_code = [F.sum(F.when(F.col("code") == c, F.col("event_count")).otherwise(0)).alias(c) for c in codes]
+    days = counts.groupBy(*keys, "SQLDATE").agg(F.sum("event_count").alias("_n"), *of_code)
+    return days.select(*keys, parse_day("SQLDATE").alias("date"), *[(F.col(c) / F.col("_n")).alias(c) for c in codes])
+
+
+def normalized_counts(root_counts: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Daily counts by root code as stored, added up by normalized code (invalid ones and NULL included)."""
     keys = ["case_id"] if keys is None else keys
-    counts = (
-        assigned.select(*keys, "SQLDATE", normalize_code("EventRootCode").alias("code"))
-        .groupBy(*keys, "SQLDATE", "code")
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
-    day = Window.partitionBy(*keys, "SQLDATE")
-    return counts.select(*keys, "SQLDATE", "code", (F.col("_n") / F.sum("_n").over(day)).alias("share"))
+    code = normalize_code("EventRootCode").alias("code")
+    return root_counts.groupBy(*keys, "SQLDATE", code).agg(F.sum("event_count").alias("event_count"))
 
 
-def share_totals(assigned: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Sum of daily shares per key and code, so that every day weighs the same."""
+def share_totals(root_counts: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Sum of daily shares per key and normalized code, so that every day weighs the same."""
     keys = ["case_id"] if keys is None else keys
-    return code_day_shares(assigned, keys).groupBy(*keys, "code").agg(F.sum("share").alias("total"))
+    day = Window.partitionBy(*keys, "SQLDATE")
+    share = F.col("event_count") / F.sum("event_count").over(day)
+    return normalized_counts(root_counts, keys).select(*keys, "code", share.alias("share")).groupBy(*keys, "code").agg(
+        F.sum("share").alias("total")
+    )
 
 
 def top_codes(totals: DataFrame, keys: list[str] | None = None, k: int = 5) -> DataFrame:
@@ -124,12 +133,3 @@ def top_codes(totals: DataFrame, keys: list[str] | None = None, k: int = 5) -> D
     )
     ranked = totals.withColumn("rank", F.row_number().over(w))
     return ranked.where(F.col("rank") <= k).select(*keys, F.col("rank").cast("int"), "code", "total")
-
-
-def complete_codes(shares: DataFrame, ids: list[str], codes: list[str] | None = None) -> DataFrame:
-    """Fix the share columns to 01..20: absent codes become 0.0, others are dropped."""
-    codes = codes or ROOT_CODES
-    present = set(shares.columns)
-    return shares.select(
-        *ids, *[(F.col(c) if c in present else F.lit(0.0)).cast("double").alias(c) for c in codes]
-    )

@@ -8,9 +8,7 @@ the cases' own periods and countries.
 
 from __future__ import annotations
 
-import logging
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventrisk.functions.codes import code_kind, is_valid_code, month_start, normalize_code, parse_day
@@ -18,13 +16,12 @@ from eventrisk.operators import counts as C
 from eventrisk.operators import shares as SH
 from eventrisk.operators.cases import assign_cases, conflict_cases, named_case
 from eventrisk.operators.labels import lead_window
+from eventrisk.operators.versions import latest_versions
 from eventrisk.plans import series as SE
 from eventrisk.schema import COUNTRY_COLUMNS, QUAD_CLASSES, ROOT_CODES
 from eventrisk.sources import tables as TB
 from eventrisk.sources.sinks import write_and_reload
 
-log = logging.getLogger(__name__)
-
 # Case whose series the basic run builds when no case is named.
 DEFAULT_CASE = "east_pass"
 
@@ -47,7 +44,7 @@ def _print_labels(name: str, df: DataFrame, date_col: str = "date") -> None:
         F.count_if(F.col("is_anomaly") == 0).alias("negatives"),
         *([F.count_distinct("case_id").alias("cases")] if "case_id" in df.columns else []),
     ).first()
-    log.info("%s: %s", name, ", ".join(f"{k}={row[k]}" for k in row.asDict()))
+    print(f"{name}: " + ", ".join(f"{k}={row[k]}" for k in row.asDict()))
 
 
 # ---------------------------------------------------------------- series
@@ -255,7 +252,7 @@ def daily_root_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def share_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum of daily shares per case and normalized code, invalid codes included."""
-    return SH.share_totals(_assigned(spark, data_dir, ["SQLDATE", "EventRootCode"]))
+    return SH.share_totals(daily_root_counts(spark, data_dir))
 
 
 def top_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -271,20 +268,45 @@ def quad_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return SH.seen_in_key(long, ["case_id"]).select("case_id", "date", "code", "share", "onset")
 
 
-def root_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily share of each named root code seen in the case, top five flagged."""
-    assigned = _assigned(spark, data_dir, ["SQLDATE", "EventRootCode"])
-    wide = SH.share_matrix(assigned, ["case_id"])
+def _named_trend(root_counts: DataFrame, names: DataFrame) -> DataFrame:
+    """Daily share of each named root code seen in a case, its top five flagged. Reads ``root_counts`` twice."""
+    wide = SH.matrix_of_counts(SH.normalized_counts(root_counts), ["case_id"], ROOT_CODES)
     long = SH.seen_in_key(SH.to_long(wide, ["case_id", "date"], ROOT_CODES), ["case_id"])
-    top = SH.top_codes(SH.share_totals(assigned)).select("case_id", "code", F.lit(True).alias("_top"))
-    names = TB.root_codes(spark, data_dir).select("code", "name")
+    top = SH.top_codes(SH.share_totals(root_counts)).select("case_id", "code", F.lit(True).alias("_top"))
     return (
-        long.join(names, "code")
+        long.join(names.select("code", "name"), "code")
         .join(top, ["case_id", "code"], "left")
         .select("case_id", "date", "code", "name", "share", F.coalesce("_top", F.lit(False)).alias("is_top"))
     )
 
 
+def root_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily share of each named root code seen in the case, top five flagged."""
+    counts = write_and_reload(spark, daily_root_counts(spark, data_dir), "root_trend_counts")
+    return _named_trend(counts, TB.root_codes(spark, data_dir))
+
+
+def explore_single_case(spark: SparkSession, data_dir: str, case_id: str = DEFAULT_CASE) -> DataFrame:
+    """Daily shares of quad classes and of named root codes of one named case, for its two charts.
+
+    Both come from one tagged table of counts. Days from the onset on stay in.
+    An unknown name fails the job.
+    """
+    case = named_case(_cases(spark, data_dir), case_id)
+    assigned = assign_cases(_events(spark, data_dir), case, keep=["SQLDATE", "QuadClass", "EventRootCode"])
+    tagged = write_and_reload(spark, C.tagged_counts(assigned), f"tagged_counts_{case_id}")
+    quads = SH.matrix_of_counts(C.select_taxonomy(tagged, "QuadClass"), ["case_id"], QUAD_CLASSES)
+    quads = SH.seen_in_key(SH.to_long(quads, ["case_id", "date"], QUAD_CLASSES), ["case_id"])
+    roots = C.select_taxonomy(tagged, "EventRootCode").withColumnRenamed("code", "EventRootCode")
+    trends = quads.withColumn("analysis_type", F.lit("QuadClass")).unionByName(
+        _named_trend(roots, TB.root_codes(spark, data_dir)).withColumn("analysis_type", F.lit("EventRootCode")),
+        allowMissingColumns=True,
+    )
+    return trends.join(F.broadcast(case.select("case_id", "onset")), "case_id").select(
+        "date", "analysis_type", "code", "name", "share", "is_top", "onset"
+    )
+
+
 def approx_share_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of each code's daily share per case."""
     long = SH.to_long(daily_share_matrix(spark, data_dir), ["case_id", "date"], ROOT_CODES)
@@ -381,3 +403,25 @@ def event_code_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.groupBy(month_start("SQLDATE").alias("month"), code_kind("EventRootCode").alias("kind")).agg(
         F.count(F.lit(1)).alias("records")
     )
+
+
+def country_pair_tension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly conflict share between each pair of countries, and its change from the month before.
+
+    Every event counts once, in its current version. The pair has no direction.
+    ``change`` is NULL if the pair had no event in the month before.
+    """
+    columns = ["GLOBALEVENTID", "DATEADDED", "SQLDATE", "QuadClass", "Actor1CountryCode", "Actor2CountryCode"]
+    events = latest_versions(_events(spark, data_dir).select(*columns))
+    a, b = F.col("Actor1CountryCode"), F.col("Actor2CountryCode")
+    pair = [F.least(a, b).alias("country_a"), F.greatest(a, b).alias("country_b")]
+    n = F.count(F.lit(1))
+    months = events.where(a != b).groupBy(*pair, month_start("SQLDATE").alias("month")).agg(
+        n.alias("events"),
+        (F.count_if(F.col("QuadClass").isin(3, 4)) / n).alias("conflict_share"),
+        (F.count_if(F.col("QuadClass") == 4) / n).alias("material_share"),
+    )
+    by_month = Window.partitionBy("country_a", "country_b").orderBy("month")
+    follows = F.lag("month").over(by_month) == F.add_months("month", -1)
+    change = F.when(follows, F.col("conflict_share") - F.lag("conflict_share").over(by_month))
+    return months.withColumn("change", change)

@@ -25,27 +25,38 @@ from eventrisk.sources.sinks import derived_path, write_table
 TEST_RATIO = 0.2
 
 
-def build_event_features(events: DataFrame, cases: DataFrame, window: int = DEFAULT_WINDOW) -> DataFrame:
-    """Rolling ``window``-row mean and std of every code share, per case, with the label."""
-    series = SE.labeled_series(events, cases)
-    return rolling_per_key(series, ROOT_CODES, window)
+def _stored_once(spark: SparkSession, data_dir: str, name: str, build) -> DataFrame:
+    """The table ``name`` built from the events and cases, built again only when these have changed."""
+    path = derived_path(spark, data_dir, ["news_events", "study_cases"], "tables", name)
+    if not store.exists(spark, f"{path}/_SUCCESS"):
+        write_table(build(), path)
+    return spark.read.parquet(path)
+
+
+def event_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored labeled series of all study cases, with each day's ``event_count``: one scan for all who need it."""
+
+    def build() -> DataFrame:
+        return SE.labeled_series(TB.news_events(spark, data_dir), TB.study_cases(spark, data_dir), total="event_count")
+
+    return _stored_once(spark, data_dir, "event_series", build)
 
 
 def event_features(spark: SparkSession, data_dir: str, window: int = DEFAULT_WINDOW) -> DataFrame:
     """The stored feature table of all study cases for ``window``-row frames.
 
-    Built from one scan of the events the first time a job asks for it and
-    again when the events or cases have changed; else read from storage: the split, the weight,
-    the model and every report start from the same rows, and none of them
-    scans the event table again. A build that dies before Spark's commit
-    marker is written is simply redone.
+    Built from the stored series the first time a job asks for it and again
+    when the events or cases have changed; else read from storage: the split,
+    the weight, the model and every report start from the same rows, and no
+    window size scans the event table again. A build that dies before Spark's
+    commit marker is written is simply redone.
     """
-    path = derived_path(spark, data_dir, ["news_events", "study_cases"], "tables", f"event_features_{window}d")
     cols = ["case_id", "date", *feature_columns(window), "is_anomaly"]
-    if not store.exists(spark, f"{path}/_SUCCESS"):
-        feats = build_event_features(TB.news_events(spark, data_dir), TB.study_cases(spark, data_dir), window)
-        write_table(feats.select(*cols), path)
-    return spark.read.parquet(path).select(*cols)
+
+    def build() -> DataFrame:
+        return rolling_per_key(event_series(spark, data_dir), ROOT_CODES, window).select(*cols)
+
+    return _stored_once(spark, data_dir, f"event_features_{window}d", build).select(*cols)
 
 
 def event_features_per_case(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,9 +64,9 @@ def event_features_per_case(spark: SparkSession, data_dir: str) -> DataFrame:
     return event_features(spark, data_dir, DEFAULT_WINDOW)
 
 
-def split_features(features: DataFrame, test_ratio: float = TEST_RATIO) -> DataFrame:
-    """Feature rows with ``pos`` (0-based, by date then case_id) and ``split``."""
-    return split_rows(features, test_ratio)
+def split_features(features: DataFrame, then_by: tuple[str, ...] = ("case_id",)) -> DataFrame:
+    """Feature rows with ``pos`` (0-based, by date, then ``then_by``) and ``split``."""
+    return split_rows(features, TEST_RATIO, then_by)
 
 
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +114,3 @@ def class_weight(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weight of positive rows: training negatives divided by training positives."""
     split = split_features(event_features_per_case(spark, data_dir))
     return positive_weight(split.where(F.col("split") == "train"))
-
-
-def feature_names(window: int = DEFAULT_WINDOW) -> list[str]:
-    return feature_columns(window)

@@ -8,8 +8,6 @@ NULL, and either keep repeats (the unify step) or count them once.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,8 +24,6 @@ from eventrisk.schema import LABELED_DAYS, ROOT_CODES
 from eventrisk.sources import tables as TB
 from eventrisk.sources.sinks import output_path, write_and_reload, write_table
 
-log = logging.getLogger(__name__)
-
 SWEEP_WINDOWS = (7, 14, 30)
 
 
@@ -52,8 +48,12 @@ def unify_delivered_series(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("date").alias("last"),
         F.count_distinct("case_id").alias("cases"),
     ).first()
-    labels = stored.groupBy("is_anomaly").count().orderBy(F.desc("count")).collect()
-    log.info("unified delivered series: %s labels=%s", row.asDict(), [(r[0], r[1]) for r in labels])
+    one, zero, missing = F.col("is_anomaly") == 1, F.col("is_anomaly") == 0, F.col("is_anomaly").isNull()
+    labels = stored.agg(
+        F.count_if(zero).alias("0"), F.count_if(one).alias("1"), F.count_if(missing).alias("missing"),
+        F.count_if(~zero & ~one).alias("other"),
+    ).collect()
+    print(f"unified delivered series: {row.asDict()}, labels={labels[0].asDict()}")
     return stored
 
 
@@ -143,9 +143,7 @@ def load_labeled(spark: SparkSession, raw: DataFrame, name: str) -> DataFrame:
     read = raw.count()
     kept = distinct.count()
     bad = spark.read.parquet(output_path(spark, "tables", f"{name}_quarantine")).count()
-    (log.warning if bad else log.info)(
-        "%s: read=%d repeated=%d quarantined=%d written=%d", name, read, read - kept, bad, stored.count()
-    )
+    print(f"{name}: read={read}, repeated={read - kept}, quarantined={bad}, written={stored.count()}")
     return stored
 
 
@@ -179,12 +177,6 @@ def invalid_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def require_valid_labels(df: DataFrame, label_col: str = "is_anomaly") -> None:
-    """Fail when any label is not 0 or 1."""
-    bad = df.where(invalid_label(label_col)).select(label_col).distinct().limit(10).collect()
-    if bad:
-        raise ValueError(f"invalid labels found: {[r[0] for r in bad]}")
-
 
 def case_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per case: days, positive days, invalid labels, first and last day."""

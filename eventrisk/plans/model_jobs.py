@@ -10,21 +10,23 @@ from __future__ import annotations
 
 import logging
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventrisk.operators import evaluation as EV
 from eventrisk.operators import model as M
 from eventrisk.operators.labels import invalid_label
-from eventrisk.operators.rolling import rolling_per_key
-from eventrisk.plans.feature_jobs import event_features, positive_weight, split_features
+from eventrisk.operators.rolling import rolling_per_key, rolling_stats
+from eventrisk.plans.event_jobs import country_daily_shares
+from eventrisk.plans.feature_jobs import event_features, event_series, positive_weight, split_features
 from eventrisk.plans.labeled_jobs import distinct_delivered, rolling_features_per_case
 from eventrisk.schema import DEFAULT_WINDOW, ROOT_CODES, feature_columns
 from eventrisk.sources import store
 from eventrisk.sources import tables as TB
-from eventrisk.sources.sinks import derived_path, output_root, write_and_reload, write_table
+from eventrisk.sources.sinks import derived_path, write_and_reload, write_table
 
 log = logging.getLogger(__name__)
 
@@ -195,7 +197,7 @@ def window_size_sweep(spark: SparkSession, data_dir: str, windows: tuple[int, ..
     Spark jobs, and running them side by side keeps the executors busy
     between the jobs of any one fit. Results do not depend on the order.
     """
-    output_root(spark)  # settle the shared output folder before the threads start
+    event_series(spark, data_dir)  # one scan of the events for all window sizes, before the threads start
 
     def evaluate(w: int) -> DataFrame:
         feats = feature_columns(w)
@@ -238,3 +240,100 @@ def score_delivered_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     path = _table_path(spark, data_dir, "delivered_scores")
     write_table(out, path)
     return spark.read.parquet(path).select(*out.columns)
+
+
+def case_alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per study case: its scored days, first alert day (probability above 0.5), that day's split and lead before onset."""
+    alert_day = F.when(F.col("Predicted_Probability") > 0.5, F.col("date"))
+    alerts = historical_risk_profile(spark, data_dir).groupBy("case_id").agg(
+        F.count(F.lit(1)).alias("scored_days"), F.min(alert_day).alias("first_alert"), F.min_by("split", alert_day).alias("split")
+    )
+    return TB.study_cases(spark, data_dir).join(alerts, "case_id", "left").select(
+        "case_id",
+        "onset",
+        F.coalesce("scored_days", F.lit(0)).cast("long").alias("scored_days"),
+        "first_alert",
+        F.when(F.col("first_alert").isNotNull(), F.col("split")).alias("split"),
+        F.datediff("onset", "first_alert").cast("int").alias("days_before_onset"),
+    )
+
+
+def latest_window(series: DataFrame, key: str, window: int) -> DataFrame:
+    """Per ``key``: days, window_start, last_date and the features of its latest ``window`` days (NULL with fewer)."""
+    newest_first = Window.partitionBy(key).orderBy(F.desc("date"))
+    ranked = series.withColumn("_n", F.row_number().over(newest_first))
+    inside = F.col("_n") <= window
+    stats = [f(F.when(inside, F.col(c))) for c in ROOT_CODES for f in (F.avg, F.stddev_samp)]
+    names = ["window_start", *feature_columns(window)]
+    values = [F.min(F.when(inside, F.col("date"))), *stats]
+    enough = F.count(F.lit(1)) >= window
+    return ranked.groupBy(key).agg(
+        F.count(F.lit(1)).alias("days"),
+        F.max("date").alias("last_date"),
+        *[F.when(enough, v).alias(n) for n, v in zip(names, values)],
+    )
+
+
+def country_risk_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every country in the events, scored by the saved model on its latest 30 days with events."""
+    model, _ = saved_model(spark, data_dir)
+    feats = feature_columns(DEFAULT_WINDOW)
+    latest = latest_window(country_daily_shares(spark, data_dir), "country", DEFAULT_WINDOW)
+    latest = write_and_reload(spark, latest, "country_latest_window")
+    scored = M.score(model, latest.where("window_start IS NOT NULL"), feats)
+    return scored.unionByName(latest.where("window_start IS NULL"), allowMissingColumns=True).select(
+        "country", "days", "window_start", "last_date", *feats, "Predicted_Probability"
+    )
+
+
+def combined_labeled_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event-built and the delivered labeled series in one table, stacked by column name.
+
+    Delivered series have no ``event_count``; their missing shares become 0.
+    """
+    built = event_series(spark, data_dir).withColumn("source", F.lit("events"))
+    delivered = distinct_delivered(spark, data_dir).fillna(0.0, ROOT_CODES).withColumn("source", F.lit("delivered"))
+    both = built.withColumn("is_anomaly", F.col("is_anomaly").cast("double")).unionByName(delivered, allowMissingColumns=True)
+    columns = ["source", "case_id", "date", *ROOT_CODES, "is_anomaly", "event_count"]
+    return write_and_reload(spark, both.select(*columns), "combined_labeled_series")
+
+
+def train_on_combined_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit on the event-built and delivered series together and return the holdout scores.
+
+    Windows stay inside one series of one source. Rows with labels other than 0
+    and 1 are set aside, and counted, once they have served in the windows.
+    """
+    series, feats = ["source", "case_id"], feature_columns(DEFAULT_WINDOW)
+    combined = combined_labeled_series(spark, data_dir)
+    features = rolling_stats(combined, ROOT_CODES, DEFAULT_WINDOW, series, ["date"], [*series, "date", "is_anomaly"])
+    features = write_and_reload(spark, features.dropna(subset=feats), "combined_features_30d")
+    print(f"combined series: rows set aside for invalid labels: {features.where(invalid_label('is_anomaly')).count()}")
+    split = split_features(features.where(~invalid_label("is_anomaly")), ("source", "case_id"))
+    model, _ = fit_on_split(split, feats)
+    path = derived_path(spark, data_dir, ["news_events", "study_cases", "labeled_days"], "models", "combined")
+    M.save(model, path)
+    scored = _timeline(M.score(model, split.where("split = 'test'"), feats), ["source"])
+    return scored.select("source", *[c for c in scored.columns if c != "source"])
+
+
+def cross_case_validation(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
+    """Every feature row scored by a model that was fitted without its case.
+
+    Cases are dealt to the folds in the order of their names.
+    """
+    feats = feature_columns(DEFAULT_WINDOW)
+    place = F.row_number().over(Window.orderBy("case_id")) - 1
+    dealt = TB.study_cases(spark, data_dir).select("case_id", (place % folds).cast("int").alias("fold"))
+    rows = write_and_reload(spark, event_features(spark, data_dir).join(dealt, "case_id"), "features_by_fold")
+    used = sorted(r.fold for r in rows.select("fold").distinct().collect())
+
+    def scored(fold: int) -> DataFrame:
+        split = rows.withColumn("split", F.when(F.col("fold") == fold, "test").otherwise("train"))
+        model, _ = fit_on_split(split, feats)
+        return _timeline(M.score(model, split.where("split = 'test'"), feats), ["fold"])
+
+    with ThreadPoolExecutor(max_workers=folds) as pool:
+        parts = list(pool.map(inheritable_thread_target(scored), used))
+    out = reduce(DataFrame.unionByName, parts)
+    return out.select("case_id", "date", "fold", "Actual_Anomaly", "Predicted_Probability")

@@ -26,19 +26,20 @@ def daily_share_matrix(events: DataFrame, cases: DataFrame) -> DataFrame:
 
 
 def labeled_series(
-    events: DataFrame, cases: DataFrame, lead_days=None, with_case_info: bool = False
+    events: DataFrame, cases: DataFrame, lead_days=None, with_case_info: bool = False, total: str | None = None
 ) -> DataFrame:
     """Labeled daily shares of every case, up to the day before its onset.
 
     Conflict days in ``[onset - lead_days, onset)`` are 1, other days 0;
     control cases (no onset) keep their whole period, all 0. ``lead_days``
     overrides the lead time stored with each case. ``with_case_info`` keeps
-    the case's ``onset`` and ``lead_days`` after the label.
+    the case's ``onset`` and ``lead_days`` after the label. ``total`` names a
+    last column for the day's event rows.
     """
     assigned = assign_cases(events, cases, before_onset=True, keep=["SQLDATE", "EventRootCode"])
-    matrix = share_matrix(assigned, ["case_id"], carry=["onset", "lead_days"])
+    matrix = share_matrix(assigned, ["case_id"], carry=["onset", "lead_days"], total=total)
     lead = F.col("lead_days") if lead_days is None else F.lit(int(lead_days))
-    extra = ["onset", "lead_days"] if with_case_info else []
+    extra = [*(["onset", "lead_days"] if with_case_info else []), *([total] if total else [])]
     return matrix.withColumn("is_anomaly", lead_window("onset", lead)).select(*SERIES_COLUMNS, *extra)
 
 

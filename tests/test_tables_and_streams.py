@@ -16,7 +16,7 @@ from eventrisk.plans import event_jobs as E
 from eventrisk.sources import store
 from eventrisk.sources import tables as TB
 from eventrisk.sources.sinks import derived_path, write_and_reload
-from eventrisk.sources.labeled_files import read_labeled_folder
+from eventrisk.sources.labeled_files import read_labeled_folder, read_stored_series
 from eventrisk.streaming import case_stream as CS
 
 
@@ -183,6 +183,8 @@ def test_labeled_folder_reader(spark, tmp_path):
     # Made up for the test: a file that is not a table.
     (folder / "labeled_bad.csv").write_bytes(b"\xff\xfe\x00garbage")
     (folder / "notes.txt").write_text("ignored: not a csv file")
+    (folder / "labeled_cell [1].csv").write_text("date,01,is_anomaly\n2022-01-01,0.5,0\n2022-01-02,oops,1\n")
+    (folder / "header.csv").write_text("date,01\n")
     rejects = str(tmp_path / "rejects")
     got = read_labeled_folder(spark, str(folder), rejects)
     rows = {(r.case_id, r.date): r for r in got.collect()}
@@ -191,7 +193,25 @@ def test_labeled_folder_reader(spark, tmp_path):
     assert rows[("second", dt.date(2022, 1, 2))]["20"] is None
     assert rows[("first_case", dt.date(2022, 1, 2))]["is_anomaly"] == 1.0
     bad = spark.read.parquet(rejects).collect()
-    assert [r.case_id for r in bad] == ["bad"]
+    assert {r.case_id: r.error for r in bad} == {"bad": "no date column", "cell [1]": "01: oops", "header": "no rows"}
+
+
+def test_stored_series_comes_back_exactly_or_stops(spark, tmp_path):
+    cases = ["", " a ", 'x,"y"', "l1\nl2", "l1\r\nl2", "007", "NULL", "nan", "\u00e9\u4e2d", '"', "a\\"]
+    rows = [(c, dt.date(2022, 1, 1), 0.1 + i / 3, None) for i, c in enumerate(cases)]
+    stored = spark.createDataFrame(rows, "case_id string, date date, `01` double, is_anomaly double")
+    options = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    stored.select("date", "is_anomaly", "01", "case_id").write.options(**options).csv(str(tmp_path / "series"))
+    got = read_stored_series(spark, str(tmp_path / "series"))
+    assert got.columns == ["case_id", "date", *S.ROOT_CODES, "is_anomaly"]
+    assert rows_of(got.select(*stored.columns)) == rows_of(stored)
+    (tmp_path / "no_day.csv").write_text("case_id,01\na,0.5\n")
+    with pytest.raises(ValueError, match="no date column"):
+        read_stored_series(spark, str(tmp_path / "no_day.csv"))
+    for k, line in enumerate(["2022-01-01,5x", "2022-13-01,0.5", ",0.5"]):
+        (tmp_path / f"bad{k}.csv").write_text(f"date,01\n{line}\n")
+        with pytest.raises(Exception, match="unreadable"):
+            read_stored_series(spark, str(tmp_path / f"bad{k}.csv")).collect()
 
 
 def test_stream_source_path_for_single_file(spark, tmp_path):
@@ -212,11 +232,14 @@ def test_checkpoint_dir_kept_when_set(spark):
 
 
 def test_event_features_are_stored_per_input_folder(spark, small_dir, odd_dir):
-    from eventrisk.plans.feature_jobs import build_event_features, event_features
+    from eventrisk.operators.rolling import rolling_per_key
+    from eventrisk.plans import series as SE
+    from eventrisk.plans.feature_jobs import event_features
     from eventrisk.sources import tables as TB
 
     for folder in (small_dir, odd_dir):
-        built = build_event_features(TB.news_events(spark, folder), TB.study_cases(spark, folder))
+        series = SE.labeled_series(TB.news_events(spark, folder), TB.study_cases(spark, folder))
+        built = rolling_per_key(series, S.ROOT_CODES, 30)
         first = event_features(spark, folder)
         assert first.columns == built.columns
         assert rows_of(first) == rows_of(built)
