@@ -60,7 +60,7 @@ def fit_on_split(split: DataFrame, feature_cols: list[str]):
     return model, weight
 
 
-def _timeline(scored: DataFrame, extra: list[str] | None = None) -> DataFrame:
+def timeline(scored: DataFrame, extra: list[str] | None = None) -> DataFrame:
     return scored.select(
         "case_id",
         "date",
@@ -79,7 +79,7 @@ def train_early_warning_model(spark: SparkSession, data_dir: str) -> DataFrame:
     split = split_features(event_features(spark, data_dir, DEFAULT_WINDOW))
     model, weight = fit_on_split(split, feats)
     M.save(model, model_path(spark, data_dir))
-    holdout = _timeline(M.score(model, split.where(F.col("split") == "test"), feats))
+    holdout = timeline(M.score(model, split.where(F.col("split") == "test"), feats))
     path = _table_path(spark, data_dir, "holdout_timeline")
     write_table(holdout, path)
     log.info("model trained with positive weight %.4f; saved", weight["weight"])
@@ -127,7 +127,7 @@ def historical_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     model, _ = saved_model(spark, data_dir)
     feats = feature_columns(DEFAULT_WINDOW)
     split = split_features(event_features(spark, data_dir, DEFAULT_WINDOW))
-    profile = _timeline(M.score(model, split, feats), ["split"])
+    profile = timeline(M.score(model, split, feats), ["split"])
     return write_and_reload(spark, profile, "risk_profile")
 
 
@@ -186,7 +186,7 @@ def train_on_labeled_days(spark: SparkSession, data_dir: str) -> DataFrame:
     split = split_features(write_and_reload(spark, features, "labeled_features_30d"))
     model, _ = fit_on_split(split, feats)
     M.save(model, model_path(spark, data_dir, "labeled_days"))
-    return _timeline(M.score(model, split.where(F.col("split") == "test"), feats))
+    return timeline(M.score(model, split.where(F.col("split") == "test"), feats))
 
 
 def window_size_sweep(spark: SparkSession, data_dir: str, windows: tuple[int, ...] = SWEEP_WINDOWS) -> DataFrame:
@@ -313,7 +313,7 @@ def train_on_combined_series(spark: SparkSession, data_dir: str) -> DataFrame:
     model, _ = fit_on_split(split, feats)
     path = derived_path(spark, data_dir, ["news_events", "study_cases", "labeled_days"], "models", "combined")
     M.save(model, path)
-    scored = _timeline(M.score(model, split.where("split = 'test'"), feats), ["source"])
+    scored = timeline(M.score(model, split.where("split = 'test'"), feats), ["source"])
     return scored.select("source", *[c for c in scored.columns if c != "source"])
 
 
@@ -331,7 +331,7 @@ def cross_case_validation(spark: SparkSession, data_dir: str, folds: int = 5) ->
     def scored(fold: int) -> DataFrame:
         split = rows.withColumn("split", F.when(F.col("fold") == fold, "test").otherwise("train"))
         model, _ = fit_on_split(split, feats)
-        return _timeline(M.score(model, split.where("split = 'test'"), feats), ["fold"])
+        return timeline(M.score(model, split.where("split = 'test'"), feats), ["fold"])
 
     with ThreadPoolExecutor(max_workers=folds) as pool:
         parts = list(pool.map(inheritable_thread_target(scored), used))

@@ -11,7 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventrisk import schema as S
+from eventrisk.operators import model as M
+from eventrisk.operators.cases import conflict_cases
+from eventrisk.operators.rolling import rolling_per_key
 from eventrisk.plans.ingest_jobs import append_new_events, read_events, upsert_latest
+from eventrisk.plans.model_jobs import saved_model, timeline
 from eventrisk.sources import store
 from eventrisk.sources import tables as TB
 from eventrisk.sources.sinks import dataset_path
@@ -55,7 +59,21 @@ def streaming_quad_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_conflict_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labeled daily series of every conflict case kept current by the stream."""
-    return CS.labeled_from_counts(case_counts(spark, data_dir), TB.study_cases(spark, data_dir))
+    return CS.labeled_from_counts(case_counts(spark, data_dir), conflict_cases(TB.study_cases(spark, data_dir)))
+
+
+def streaming_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The risk timeline of every study case by the saved model, kept current by the event stream.
+
+    A late record changes the windows of later days too. The stored timeline
+    holds one row per case and day, so all of it is scored again from the
+    counts and written as its next version.
+    """
+    model, _ = saved_model(spark, data_dir)
+    series = CS.labeled_from_counts(case_counts(spark, data_dir), TB.study_cases(spark, data_dir))
+    features = rolling_per_key(series, S.ROOT_CODES, S.DEFAULT_WINDOW)
+    scores = timeline(M.score(model, features, S.feature_columns(S.DEFAULT_WINDOW)))
+    return store.write_next(spark, _paths(spark, data_dir, "risk_scores")[0], scores)
 
 
 def streaming_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,6 +28,7 @@ from eventrisk import schema as S
 from eventrisk.functions.codes import normalize_code, parse_day
 from eventrisk.operators.cases import assign_cases
 from eventrisk.operators.labels import lead_window
+from eventrisk.operators.shares import matrix_of_counts
 from eventrisk.sources import store
 
 COUNT_KEYS = ["case_id", "SQLDATE", "EventRootCode", "QuadClass"]
@@ -121,17 +122,7 @@ def root_counts(case_counts: DataFrame) -> DataFrame:
 
 def share_matrix_from_counts(case_counts: DataFrame) -> DataFrame:
     """Wide daily shares 01..20 per case from counts (codes zero-padded first)."""
-    code = normalize_code("EventRootCode")
-    n = F.col("event_count")
-    agg = case_counts.groupBy("case_id", "SQLDATE").agg(
-        F.sum(n).alias("_n"),
-        *[F.sum(F.when(code == F.lit(c), n).otherwise(F.lit(0))).alias(f"_n{c}") for c in S.ROOT_CODES],
-    )
-    return agg.select(
-        "case_id",
-        parse_day("SQLDATE").alias("date"),
-        *[(F.col(f"_n{c}") / F.col("_n")).alias(c) for c in S.ROOT_CODES],
-    )
+    return matrix_of_counts(case_counts.withColumn("code", normalize_code("EventRootCode")), ["case_id"], S.ROOT_CODES)
 
 
 def quad_shares_from_counts(case_counts: DataFrame) -> DataFrame:
@@ -151,9 +142,9 @@ def quad_shares_from_counts(case_counts: DataFrame) -> DataFrame:
 
 
 def labeled_from_counts(case_counts: DataFrame, cases: DataFrame) -> DataFrame:
-    """Labeled series of the conflict cases: days before onset, lead window marked."""
-    info = cases.where(F.col("onset").isNotNull()).select("case_id", "onset", "lead_days")
+    """Labeled series of ``cases``: days before any onset, lead window marked."""
+    info = cases.select("case_id", "onset", "lead_days")
     wide = share_matrix_from_counts(case_counts).join(info, "case_id")
-    return wide.where(F.col("date") < F.col("onset")).select(
+    return wide.where(F.col("onset").isNull() | (F.col("date") < F.col("onset"))).select(
         "case_id", "date", *S.ROOT_CODES, lead_window("onset", "lead_days").alias("is_anomaly")
     )

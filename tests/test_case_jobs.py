@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventrisk import schema as S
-from eventrisk.plans import event_jobs, labeled_jobs, model_jobs
+from eventrisk.plans import event_jobs, labeled_jobs, model_jobs, stream_jobs
 from eventrisk.plans.series import labeled_series
 from eventrisk.sources import tables as TB
 
@@ -55,3 +55,17 @@ def test_latest_window_takes_the_newest_days_with_events(spark):
     assert x["01_mean_4d"] == 3.5
     assert x["02_std_4d"] == pytest.approx(statistics.stdev([4.0, 6.0, 8.0, 10.0]))
     assert (y["days"], y["window_start"], y["last_date"], y["01_mean_4d"]) == (1, None, days[0], None)
+
+
+def test_stream_scores_and_first_alerts_follow_the_risk_profile(spark, mid_dir):
+    profile = model_jobs.historical_risk_profile(spark, mid_dir)
+    scores = stream_jobs.streaming_risk_scores(spark, mid_dir)
+    assert same(scores, profile)
+    first = {r.case_id: r for r in model_jobs.case_alert_summary(spark, mid_dir).collect()}
+    assert set(first) == {r.case_id for r in TB.study_cases(spark, mid_dir).collect()}
+    days = profile.collect()
+    for case, row in first.items():
+        own = [r for r in days if r.case_id == case]
+        alerts = sorted((r.date, r.split) for r in own if r.Predicted_Probability > 0.5)
+        assert row.scored_days == len(own)
+        assert (row.first_alert, row.split) == (alerts[0] if alerts else (None, None))
