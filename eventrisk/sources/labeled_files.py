@@ -37,7 +37,7 @@ def _reader(spark: SparkSession):
 
 def column_key(name: str) -> str:
     """Header names matched without case, outer blanks or a ``root_`` prefix."""
-    key = re.sub(r"^root_", "", name.strip().strip("﻿").lower())
+    key = re.sub(r"^root_", "", name.strip().strip("\ufeff").lower())
     return key.zfill(2) if key.isdigit() else key
 
 

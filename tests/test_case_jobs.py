@@ -69,3 +69,8 @@ def test_stream_scores_and_first_alerts_follow_the_risk_profile(spark, mid_dir):
         alerts = sorted((r.date, r.split) for r in own if r.Predicted_Probability > 0.5)
         assert row.scored_days == len(own)
         assert (row.first_alert, row.split) == (alerts[0] if alerts else (None, None))
+
+
+def test_results_built_from_stored_tables_do_not_scan_the_events_again(spark, odd_dir):
+    for job in (event_jobs.root_trend, event_jobs.unified_labeled_series, event_jobs.explore_single_case):
+        assert not any("news_events" in file for file in job(spark, odd_dir).inputFiles())
