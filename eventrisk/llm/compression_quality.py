@@ -5,6 +5,10 @@ of bad ones. Each document is compressed with both; the difference of the two
 sizes per byte of text says which examples it resembles. A logistic curve
 fitted on other labelled texts turns the difference into a probability.
 
+Texts are compressed whole, in consecutive pieces that each start afresh from
+the dictionary. In one go, later parts of a long text would match the text's own
+beginning instead of the dictionaries, and the difference would fade with length.
+
 The dictionaries and the curve are fitted on a bounded sample
 (``SAMPLE_PER_CLASS`` texts of each class); every document is scored whole.
 
@@ -27,6 +31,7 @@ from eventrisk.llm.tables import read, texts
 SAMPLE_PER_CLASS = 3000
 DICTIONARY_BYTES = 112_640
 LEVEL = 3
+PIECE_BYTES = 2048
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
@@ -37,8 +42,12 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
 
 def size_differences(batch: list[str | None], good: zstandard.ZstdCompressor, bad: zstandard.ZstdCompressor) -> np.ndarray:
     """Bytes saved by the good dictionary rather than the bad one, per byte of text."""
-    data = [(text or "").encode() for text in batch]
-    return np.array([(len(bad.compress(x)) - len(good.compress(x))) / len(x) if x else 0.0 for x in data])
+
+    def difference(data: bytes) -> int:
+        pieces = (data[at : at + PIECE_BYTES] for at in range(0, len(data), PIECE_BYTES))
+        return sum(len(bad.compress(piece)) - len(good.compress(piece)) for piece in pieces)
+
+    return np.array([difference(x) / max(len(x), 1) for x in ((text or "").encode() for text in batch)])
 
 
 def fit_curve(x: np.ndarray, y: np.ndarray, steps: int = 50) -> tuple[float, float, float]:

@@ -220,6 +220,15 @@ def test_compression_ranks_unseen_texts(spark):
     assert scores[1]["score"] > 0.5 > scores[2]["score"] and 0 <= scores[3]["score"] <= 1
 
 
+def test_compression_judges_long_texts_like_their_parts(spark):
+    sample = labelled(spark, ["w1"]).selectExpr("doc_id", "if(label = 1, text, regexp_replace(text, ' ', '### ')) AS text", "label")
+    rng = random.Random(4)
+    parts = [" ".join(f"w{rng.randrange(200)}" for _ in range(300)) for _ in range(100)]
+    texts = [(1, parts[0]), (2, " ".join(parts)), (3, parts[0].replace(" ", "### ")), (4, " ".join(parts).replace(" ", "### "))]
+    scores = by_id(compression_quality.score_quality(spark.createDataFrame(texts, "doc_id long, text string"), sample))
+    assert min(scores[1]["score"], scores[2]["score"]) > 0.9 and max(scores[3]["score"], scores[4]["score"]) < 0.1
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     sample = none.selectExpr("doc_id", "text", "1 AS label")
