@@ -194,6 +194,30 @@ def test_license_notices(spark):
     assert {i: r["license"] for i, r in by_id(license_match.match_licenses(docs)).items()} == {1: "MIT", 2: None, 3: None, 4: "CC-BY-NC-4.0"}
 
 
+def test_license_notices_among_other_words(spark):
+    mit = (
+        'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated\n'
+        'documentation files (the "Software"), to deal in the Software without restriction, including without limitation\n'
+        "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and\n"
+        "to permit persons to whom the Software is furnished to do so, subject to the following conditions:"
+    )
+    other = "some words on quite another matter " * 40
+    texts = {
+        1: f"MIT License\n\n{mit}\n\nThe end.",
+        2: mit.replace("\n", " "),
+        3: "Copyright 2020 The Authors. Licensed under the Apache License, Version 2.0.",
+        4: f"{other} released under the MIT_License, and {other}",
+        5: f"{other}{mit} {other}",
+        6: f"{other} the license of the software is not under the terms of this work {other}",
+        7: "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+        "Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) "
+        "any later version. It comes without any warranty.",
+    }
+    docs = spark.createDataFrame([*texts.items()], "doc_id long, text string")
+    got = {i: r["license"] for i, r in by_id(license_match.match_licenses(docs)).items()}
+    assert got == {1: "MIT", 2: "MIT", 3: "Apache-2.0", 4: "MIT", 5: "MIT", 6: None, 7: "LGPL-2.1"}
+
+
 def labelled(spark, marks, n=400):
     """Made-up texts; those labelled 1 hold one of ``marks``."""
     rng = random.Random(2)
