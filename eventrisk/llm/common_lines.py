@@ -134,11 +134,13 @@ def _without_lines(batches):
         })
 
 
-def drop_common_lines(docs: DataFrame, min_docs: int = 10, keep_first: bool = False) -> DataFrame:
+def drop_common_lines(docs: DataFrame, min_docs: int = 10, keep_first: bool = False, key: str = "doc_id") -> DataFrame:
     """(doc_id, text, n_lines, n_dropped) without the lines found in ``min_docs`` documents or more.
 
     With ``keep_first`` the document with the smallest id keeps its first such line.
+    ``key`` is the column that the result has as ``doc_id``, to tell rows of one document apart.
     """
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.col(key).cast("long").alias("key"))
     docs = texts(docs)
     suspected = store(_suspected_lines(docs, repeated_line_filter(docs)))
     common = (
@@ -154,8 +156,9 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10, keep_first: bool = Fa
         .agg(F.collect_list(F.struct("digest", stays.alias("stays"))).alias("common"))
     )
     return (
-        docs.join(of_doc.hint("shuffle_hash"), "doc_id", "left")
-        .select("doc_id", "text", "common")
+        rows.where("doc_id IS NOT NULL")
+        .join(of_doc.hint("shuffle_hash"), "doc_id", "left")
+        .select(F.col("key").alias("doc_id"), "text", "common")
         .mapInArrow(_without_lines, "doc_id long, text string, n_lines long, n_dropped long")
     )
 

@@ -18,6 +18,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
     """(doc_id, text, label) of at most ``per_class`` documents of each class, none where ``out`` holds.
 
     The rows are those with the smallest id hashes, so reruns fit the same model.
+    A repeated id gives one row, with its smallest text.
     """
     known = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(label).alias("label")).where(
         F.col("label").isin(0, 1) & ~out
@@ -26,5 +27,6 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
     # More ids than needed, as some may have no text or too long a one.
     chosen = known.distinct().withColumn("place", F.row_number().over(order)).where(F.col("place") <= 2 * per_class)
     rows = docs.join(F.broadcast(chosen), "doc_id").where(F.length("text").between(1, SAMPLE_CHARS))
+    rows = rows.groupBy("doc_id", "label", "place").agg(F.min("text").alias("text"))
     again = Window.partitionBy("label").orderBy("place")
     return rows.withColumn("place", F.row_number().over(again)).where(F.col("place") <= per_class).select("doc_id", "text", "label")
