@@ -74,15 +74,23 @@ def training_position(share: Column, tilt: Column) -> Column:
     return 2 * share / (start + F.sqrt(start * start + 4 * tilt * share))
 
 
-def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats: int = 3, seed: int = 7) -> DataFrame:
+def in_training_order(mixed: DataFrame) -> DataFrame:
+    """Rows with ``positions`` sorted by the first one, those that are not read last."""
+    first_position = F.coalesce(F.get("positions", F.lit(0)), F.lit(2.0))
+    return mixed.repartitionByRange(first_position, "doc_id").sortWithinPartitions(first_position, "doc_id")
+
+
+def mix_sources(
+    docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats: int = 3, seed: int = 7, keep: Sequence[str] = ()
+) -> DataFrame:
     """One row per document, sorted by first training position.
 
     Columns: doc_id, source, size, source_size, target (its source's), taken
     (words, repeats counted) and positions (one from 0 to 1 for each time the
-    document is read; empty if it is not).
+    document is read; empty if it is not), then the columns of ``docs`` named in ``keep``.
     """
     sized = store(
-        docs.select("doc_id", "source", word_count(F.col("text")).alias("size")).withColumn(
+        docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), *keep).withColumn(
             "place", F.xxhash64("doc_id", F.lit(seed))
         )
     )
@@ -108,14 +116,13 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats
         sized.withColumn("within", F.coalesce(F.sum("size").over(within), F.lit(0)))
         .alias("d")
         .join(offsets.alias("o"), F.col("d.source").eqNullSafe(F.col("o.source")) & (F.col("d.bucket") == F.col("o.bucket")))
-        .select("doc_id", "d.source", "size", "source_size", "rank", "target", (F.col("bucket_start") + F.col("within")).alias("start"))
+        .select("doc_id", "d.source", "size", "source_size", "rank", "target", (F.col("bucket_start") + F.col("within")).alias("start"), *keep)
     )
     goal = F.round("target").cast("long")
     starts = F.transform(F.sequence(F.lit(0), F.lit(max_repeats - 1)), lambda k: F.col("start") + k * F.col("source_size"))
     read_at = F.filter(starts, lambda s: (s < F.col("goal")) & (F.col("size") > 0))
     tilt = F.when(F.col("rank") % 2 == 0, F.lit(-TILT)).otherwise(F.lit(TILT))
-    first_position = F.coalesce(F.get("positions", F.lit(0)), F.lit(2.0))
-    return (
+    return in_training_order(
         placed.withColumn("goal", goal)
         .withColumn("read_at", read_at)
         .withColumn(
@@ -123,9 +130,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats
             F.aggregate("read_at", F.lit(0).cast("long"), lambda sum_, s: sum_ + F.least(F.col("size"), F.col("goal") - s)),
         )
         .withColumn("positions", F.transform("read_at", lambda s: training_position(s / F.col("goal"), tilt)))
-        .select("doc_id", "source", "size", "source_size", "target", "taken", "positions")
-        .repartitionByRange(first_position, "doc_id")
-        .sortWithinPartitions(first_position, "doc_id")
+        .select("doc_id", "source", "size", "source_size", "target", "taken", "positions", *keep)
     )
 
 
