@@ -13,7 +13,7 @@ The dictionaries and the curve are fitted on a bounded sample
 (``SAMPLE_PER_CLASS`` texts of each class); every document is scored whole.
 
 Rules: NULL and empty texts have difference 0 and get the curve's score there.
-Without labels of both classes every score is 0.5. Repeated rows are scored
+With fewer than 30 labelled texts of either class every score is 0.5. Repeated rows are scored
 alike. Rows without ``doc_id`` are left out. Other columns are not looked at.
 """
 
