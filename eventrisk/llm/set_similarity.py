@@ -4,8 +4,9 @@ Documents with the same set are one class from the start. For the others:
 
 1. Each set is cut into parts by hash range, a few more parts than two similar
    sets can differ in, so that similar sets have equal parts. Only parts found
-   in several sets matter. One set of each such part leads: it is compared with
-   the others, and confirmed links make the first groups.
+   in several sets matter, and a filter of these keeps most others from being
+   sent a second time. One set of each such part leads: it is compared with the
+   others, and confirmed links make the first groups.
 2. What is left are sets that share a part with a set they are not linked with.
    They are partitioned by their most frequent part, which gathers similar sets.
    These partitions are the rows of a token-group matrix: each has the union of
@@ -43,6 +44,12 @@ from eventrisk.llm.words import LOWER, Words, map_words, mix, sequence_hashes
 SPARE_PARTS = 3
 #: Sets up to this size are matched by leaving out tokens instead: their parts would often be empty.
 SMALL = 9
+#: Sets up to this size whose equal parts may all be empty are matched by their smallest tokens as well. For larger ones
+#: that would take so many differences in so few parts that its chance is below 1e-19 for any two sets.
+FEW = 200
+#: Largest number of bits, as a power of two, of the filter that knows the parts of several sets.
+FILTER_BITS = 29
+FILTER_BLOCK_BITS = 16
 #: Tokens of a block of sets that one task compares with another block.
 BLOCK_TOKENS = 1 << 18
 
@@ -100,6 +107,12 @@ def _part_rows(tokens: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.
             # Of the equal parts of two similar sets, only those that are empty in both have no row.
             empty = parts.astype(np.int64) - np.bincount(set_of[new], minlength=len(sizes))
             cuts.append((kind * 8 + np.maximum(SPARE_PARTS + 1 - empty, 1))[set_of[new]][keep])
+            # With so many empty parts there may be no other equal one. Similar sets then share one of their smallest tokens.
+            few = (empty > SPARE_PARTS) & (sizes > SMALL) & (sizes <= FEW)
+            least = few[set_of] & (np.arange(len(tokens)) - first[set_of] <= (sizes * (100 - percent) // 100)[set_of])
+            hashes.append(mix(tokens[least] ^ np.uint64(0x27D4EB2F)))
+            sets.append(set_of[least])
+            cuts.append(np.ones(least.sum(), np.int64))
     # A small set and one that is similar to it are equal once the few tokens they differ in are left out.
     for i in np.flatnonzero((sizes > 0) & (sizes * percent <= SMALL * 100)):
         own = mix(tokens[first[i] : first[i + 1]])
@@ -113,6 +126,27 @@ def _part_rows(tokens: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.
     return np.concatenate([tokens[:0], *hashes]), np.concatenate([none, *sets]), np.concatenate([none, *cuts])
 
 
+def _part_filter(parts: DataFrame) -> tuple[int, np.ndarray]:
+    """(shift, bits) that know the hashes in ``parts``: ``hash >> shift`` is the place of its bit.
+
+    It has a bit in 16 set, unless it would be larger than ``FILTER_BITS`` allows;
+    then it lets more other hashes pass.
+    """
+    size = min(max((16 * parts.count()).bit_length(), FILTER_BLOCK_BITS), FILTER_BITS)
+    shift = np.uint64(64 - size)
+
+    def packed(table: pa.Table) -> pa.Table:
+        bits = np.zeros(1 << FILTER_BLOCK_BITS, bool)
+        bits[(table.column("part").to_numpy().view(np.uint64) >> shift) & np.uint64(len(bits) - 1)] = True
+        return pa.table({"block": table.column("block")[:1], "bits": pa.array([np.packbits(bits).tobytes()], pa.binary())})
+
+    block = F.shiftrightunsigned("part", 64 - size + FILTER_BLOCK_BITS) if size > FILTER_BLOCK_BITS else F.lit(0).cast("long")
+    found = np.zeros(1 << size, bool)
+    for k, bits in parts.withColumn("block", block).groupBy("block").applyInArrow(packed, "block long, bits binary").collect():
+        found[k << FILTER_BLOCK_BITS : (k + 1) << FILTER_BLOCK_BITS] = np.unpackbits(np.frombuffer(bits, np.uint8))
+    return int(shift), np.packbits(found)
+
+
 def _similar(pairs: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of set digests whose sets are similar enough."""
 
@@ -242,9 +276,19 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
         .where("low < high")
         .select("part")
     )
+    known = docs.sparkSession.sparkContext.broadcast(_part_filter(shared))
+
+    def known_parts(ids: np.ndarray, words: Words) -> dict[str, np.ndarray]:
+        shift, bits = known.value
+        rows = parts(ids, words)
+        at = rows["part"].view(np.uint64) >> np.uint64(shift)
+        keep = (bits[at >> np.uint64(3)] >> (np.uint64(7) - (at & np.uint64(7))).astype(np.uint8)) & 1 == 1
+        return {name: column[keep] for name, column in rows.items()}
+
     in_common = F.count("*").over(Window.partitionBy("digest", "cut"))
     members = store(
-        part_rows.join(shared.hint("shuffle_hash"), "part")
+        map_words(docs, LOWER, "part long, digest long, cut long", known_parts)
+        .join(shared.hint("shuffle_hash"), "part")
         .distinct()
         .withColumn("in_common", in_common)
         .where("in_common >= cut % 8")

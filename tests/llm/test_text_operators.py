@@ -8,6 +8,7 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 
 from eventrisk.llm import (
@@ -269,3 +270,17 @@ def test_empty_tables(spark, docs):
         compression_quality.score_quality(none, sample),
     ]
     assert [df.count() for df in results] == [0] * len(results)
+
+
+def test_short_similar_sets_share_a_part_though_equal_ones_are_empty(monkeypatch):
+    # Sets of 10 tokens and the same with 2 more, all in the lowest third of the hashes, so that most parts are empty.
+    rng = np.random.default_rng(1)
+    pairs = [(np.sort(row[:10]), np.sort(row)) for row in rng.integers(0, (1 << 64) // 3, (500, 12), np.uint64)]
+
+    def without_common_part():
+        parts = [set(set_similarity._part_rows(tokens, np.array([0, len(tokens)]), 80)[0]) for pair in pairs for tokens in pair]
+        return sum(a.isdisjoint(b) for a, b in zip(parts[::2], parts[1::2]))
+
+    assert without_common_part() == 0
+    monkeypatch.setattr(set_similarity, "FEW", 0)
+    assert without_common_part() > 0
