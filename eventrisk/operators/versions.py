@@ -63,8 +63,3 @@ def merge_latest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     batches applied in any order yields the same table.
     """
     return latest_versions(stored.unionByName(incoming.select(*stored.columns)))
-
-
-def sum_counts(counts: DataFrame, keys: list[str], count_col: str = "event_count") -> DataFrame:
-    """Add up partial counts per key."""
-    return counts.groupBy(*keys).agg(F.sum(count_col).cast("long").alias(count_col))

@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 from eventrisk.functions.codes import code_kind, is_valid_code, month_start, normalize_code, parse_day
 from eventrisk.operators import counts as C
 from eventrisk.operators import shares as SH
-from eventrisk.operators.cases import assign_cases, conflict_cases, named_case
+from eventrisk.operators.cases import assign_cases, conflict_cases, named_case, original_study_cases
 from eventrisk.operators.labels import lead_window
 from eventrisk.operators.versions import latest_versions
 from eventrisk.plans import series as SE
-from eventrisk.schema import COUNTRY_COLUMNS, QUAD_CLASSES, ROOT_CODES
+from eventrisk.schema import COUNTRY_COLUMNS, NEWS_EVENTS, QUAD_CLASSES, ROOT_CODES, STUDY_CASES
 from eventrisk.sources import tables as TB
 from eventrisk.sources.sinks import write_and_reload
+from eventrisk.sources.warehouse import declared, in_case_months, read_source
 
 # Case whose series the basic run builds when no case is named.
 DEFAULT_CASE = "east_pass"
@@ -94,6 +95,20 @@ def pooled_unified_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_and_reload(spark, pooled, "pooled_unified_series")
 
 
+def series_from_warehouse(
+    spark: SparkSession, events: str, cases: str | None = None, fmt: str = "parquet", name: str = "warehouse_labeled_series"
+) -> DataFrame:
+    """Labeled series of the cases in one stored table from the events in another.
+
+    ``events`` and ``cases`` are catalog tables, or folders of ``fmt`` files.
+    Without ``cases`` the series are those of the original study's cases. The
+    result is also written as the table ``name``.
+    """
+    study = original_study_cases(spark) if cases is None else declared(read_source(spark, cases, fmt), STUDY_CASES, STUDY_CASES.fieldNames())
+    needed = declared(read_source(spark, events, fmt), NEWS_EVENTS, ["SQLDATE", "EventRootCode", *COUNTRY_COLUMNS])
+    return write_and_reload(spark, SE.labeled_series(in_case_months(needed, study), study), name)
+
+
 # ---------------------------------------------------------------- counts
 
 

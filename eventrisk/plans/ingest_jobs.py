@@ -4,7 +4,8 @@ All tables live under the job's output folder (see ``sources.sinks``):
 
 * ``events``: append-only, one copy of every distinct record. Loading the
   same exports again adds nothing.
-* ``latest_events``: versioned, one row per event id, the latest revision.
+* ``latest_event_ranges``: one row per event id, the latest revision; split by
+  id range, of which a merge rewrites only those that new records fall in.
 * ``daily_root_counts``: append-only partial counts per batch of records;
   the table's value is their sum, and a batch already present is skipped, so
   resubmitted or late batches never double-count.
@@ -21,7 +22,7 @@ from pyspark.sql import types as T
 from eventrisk import schema as S
 from eventrisk.operators import counts as C
 from eventrisk.operators.cases import assign_cases
-from eventrisk.operators.versions import VERSION_TIME, latest_versions, merge_latest, new_records
+from eventrisk.operators.versions import EVENT_KEY, VERSION_TIME, latest_versions, merge_latest, new_records
 from eventrisk.sources import store
 from eventrisk.sources import tables as TB
 from eventrisk.sources.sinks import dataset_path
@@ -30,6 +31,8 @@ log = logging.getLogger(__name__)
 
 COUNT_KEYS = ["case_id", "SQLDATE", "EventRootCode"]
 BATCH_COL = "batch"
+#: Event ids in one range of the latest-version table. Ids rise with time, so new records fall in few ranges.
+IDS_PER_RANGE = 1 << 22
 
 _COUNTS_SCHEMA = T.StructType(
     [
@@ -62,7 +65,7 @@ def events_table(spark: SparkSession, data_dir: str) -> str:
 
 
 def latest_table(spark: SparkSession, data_dir: str) -> str:
-    return dataset_path(spark, data_dir, "tables", "latest_events")
+    return dataset_path(spark, data_dir, "tables", "latest_event_ranges")
 
 
 def counts_table(spark: SparkSession, data_dir: str) -> str:
@@ -107,12 +110,17 @@ def ingest_news_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored
 
 
-def upsert_latest(spark: SparkSession, incoming: DataFrame, table: str) -> DataFrame:
-    """Merge records into the latest-version table by event id; returns the new version."""
-    current = store.read_current(spark, table, S.NEWS_EVENTS)
-    incoming = incoming.select(*S.NEWS_EVENTS.fieldNames())
-    merged = latest_versions(incoming) if current is None else merge_latest(current, incoming)
-    return store.write_next(spark, table, merged, sort_within=["GLOBALEVENTID"])
+def upsert_latest(spark: SparkSession, incoming: DataFrame, table: str, width: int = IDS_PER_RANGE) -> DataFrame:
+    """Merge records into the latest-version table by event id; returns the table."""
+    newest = latest_versions(incoming.select(*S.NEWS_EVENTS.fieldNames())).persist()
+    try:
+        touched = {r[0] for r in newest.select(store.key_range(EVENT_KEY, width)).distinct().collect()}
+        if touched:
+            merged = merge_latest(store.read_ranges(spark, table, S.NEWS_EVENTS, touched), newest)
+            store.write_ranges(spark, table, merged, EVENT_KEY, width)
+    finally:
+        newest.unpersist()
+    return store.read_ranges(spark, table, S.NEWS_EVENTS)
 
 
 def latest_event_versions(spark: SparkSession, data_dir: str) -> DataFrame:

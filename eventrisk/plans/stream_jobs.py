@@ -86,8 +86,8 @@ def streaming_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert each arriving record so the table holds the latest version per event id."""
-    table, checkpoint = _paths(spark, data_dir, "latest_events")
+    table, checkpoint = _paths(spark, data_dir, "latest_event_ranges")
     events = CS.event_stream(spark, TB.table_path(data_dir, "news_events"), FILES_PER_BATCH)
     CS.run_to_end(events, checkpoint, lambda batch, _id: upsert_latest(batch.sparkSession, batch, table))
-    latest = store.read_or_empty(spark, table, S.NEWS_EVENTS)
+    latest = store.read_ranges(spark, table, S.NEWS_EVENTS)
     return latest.select("GLOBALEVENTID", "DATEADDED", "SQLDATE", "EventRootCode", "NumMentions", "AvgTone")

@@ -124,7 +124,8 @@ def read_stored_series(spark: SparkSession, path: str) -> DataFrame:
         raise ValueError(f"no date column in {path}: {raw.columns}")
     case = F.coalesce("case_id", F.lit("")) if "case_id" in raw.columns else F.lit(None).cast("string")
     rows = _typed(raw, raw.columns, case.alias("case_id"))
-    checked = F.when(F.col("problem").isNull(), F.col("date")).otherwise(
-        F.raise_error(F.concat(F.lit("unreadable "), F.col("problem"))).cast("date")
+    # A condition on the rows holds whichever of their columns are read.
+    readable = F.when(F.col("problem").isNull(), F.lit(True)).otherwise(
+        F.raise_error(F.concat(F.lit("unreadable "), F.col("problem"))).cast("boolean")
     )
-    return rows.withColumn("date", checked).drop("problem")
+    return rows.where(readable).drop("problem")

@@ -4,7 +4,9 @@ Spark cannot overwrite a table while reading it, so a merge writes the merged
 rows as a new version folder (``v=00000001``, ``v=00000002`` ...) next to the
 old ones and readers take the highest complete version. An append-only table
 instead grows by part folders (``p=00000001`` ...) and readers take all of
-them. A folder only counts once Spark's commit marker (``_SUCCESS``) is
+them. A table split by ranges has versions too, but each only holds the ranges
+that a merge touched, and readers take the newest version of every range.
+A folder only counts once Spark's commit marker (``_SUCCESS``) is
 present, so a job that dies while writing leaves the table as it was and a
 rerun simply writes the folder again. Listing goes through the Hadoop file system of the path, so
 the same code works on local disk, HDFS or an object store.
@@ -14,7 +16,8 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 VERSION_PREFIX = "v="
 PART_PREFIX = "p="
@@ -111,3 +114,38 @@ def write_next(spark: SparkSession, table: str, df: DataFrame, sort_within: list
     out = df.sortWithinPartitions(*sort_within) if sort_within else df
     out.write.mode("overwrite").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+RANGE_PREFIX = "range="
+
+
+def _newest_ranges(spark: SparkSession, table: str) -> dict[int, str]:
+    """Folder of the newest version of each range."""
+    newest = {}
+    for version in versions(spark, table):
+        fs, hpath, _ = _fs(spark, version_path(table, version))
+        for status in fs.listStatus(hpath):
+            name = status.getPath().getName()
+            if name.startswith(RANGE_PREFIX):
+                newest[int(name[len(RANGE_PREFIX):])] = f"{version_path(table, version)}/{name}"
+    return newest
+
+
+def read_ranges(spark: SparkSession, table: str, schema, ranges: set[int] | None = None) -> DataFrame:
+    """The current rows of a table split by ranges, or of some ranges only."""
+    paths = [path for k, path in _newest_ranges(spark, table).items() if ranges is None or k in ranges]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+def write_ranges(spark: SparkSession, table: str, df: DataFrame, key: str, width: int) -> None:
+    """Write ``df`` as the newest version of the ranges of ``width`` keys that it has rows of; others stay as they are."""
+    found = versions(spark, table)
+    # Sorted by range, so that a range has few files, each with few keys between its first and last.
+    rows = df.repartitionByRange(key).sortWithinPartitions(key).withColumn(RANGE_PREFIX[:-1], key_range(key, width))
+    path = version_path(table, (found[-1] + 1) if found else 1)
+    rows.write.mode("overwrite").partitionBy(RANGE_PREFIX[:-1]).parquet(path)
+
+
+def key_range(key: str, width: int) -> Column:
+    """Number of the range that a key lies in."""
+    return F.floor(F.col(key) / width).cast("long")

@@ -6,17 +6,22 @@ import random
 
 import pandas as pd
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from eventrisk import schema as S
 from eventrisk.operators import counts as C
 from eventrisk.operators.cases import assign_cases
-from eventrisk.plans.ingest_jobs import append_new_events, fold_batches, folded_counts, read_events
+from eventrisk.operators.versions import latest_versions
+from eventrisk.plans.ingest_jobs import append_new_events, fold_batches, folded_counts, read_events, upsert_latest
 from eventrisk.plans import event_jobs as E
+from eventrisk.plans.event_jobs import series_from_warehouse
+from eventrisk.plans.series import labeled_series
 from eventrisk.sources import store
 from eventrisk.sources import tables as TB
 from eventrisk.sources.sinks import derived_path, write_and_reload
 from eventrisk.sources.labeled_files import read_labeled_folder, read_stored_series
+from eventrisk.sources.warehouse import MONTH, case_months, month_of
 from eventrisk.streaming import case_stream as CS
 
 
@@ -212,6 +217,9 @@ def test_stored_series_comes_back_exactly_or_stops(spark, tmp_path):
         (tmp_path / f"bad{k}.csv").write_text(f"date,01\n{line}\n")
         with pytest.raises(Exception, match="unreadable"):
             read_stored_series(spark, str(tmp_path / f"bad{k}.csv")).collect()
+        for column in ("case_id", "date", "01", "02", "is_anomaly"):
+            with pytest.raises(Exception, match="unreadable"):
+                read_stored_series(spark, str(tmp_path / f"bad{k}.csv")).select(column).collect()
 
 
 def test_stream_source_path_for_single_file(spark, tmp_path):
@@ -244,3 +252,46 @@ def test_event_features_are_stored_per_input_folder(spark, small_dir, odd_dir):
         assert first.columns == built.columns
         assert rows_of(first) == rows_of(built)
         assert rows_of(event_features(spark, folder)) == rows_of(first)
+
+
+def test_merge_rewrites_only_the_ranges_it_touches(spark, tmp_path, small_dir):
+    table = str(tmp_path / "latest")
+    events = TB.news_events(spark, small_dir)
+    low, high = events.agg(F.min("GLOBALEVENTID"), F.max("GLOBALEVENTID")).first()
+    width = (high - low) // 10
+    late = F.col("GLOBALEVENTID") > high - width // 2
+    files = lambda: {p: p.stat().st_mtime_ns for p in tmp_path.rglob("*.parquet")}
+    upsert_latest(spark, events.where(~late), table, width)
+    before = files()
+    got = upsert_latest(spark, events.where(late), table, width)
+    assert before.items() <= files().items()
+    new = {p.parent.name for p in files().keys() - before.keys()}
+    assert 1 <= len(new) <= 2 and len({p.parent.name for p in before}) >= 10
+    whole = latest_versions(events)
+    assert got.count() == whole.count() and got.exceptAll(whole).isEmpty()
+    assert upsert_latest(spark, events.limit(0), table, width).count() == whole.count()
+
+
+def test_series_from_catalog_tables_and_folders_read_only_needed_months(spark, tmp_path, small_dir):
+    events = TB.news_events(spark, small_dir).withColumn(MONTH, month_of("SQLDATE"))
+    cases = TB.study_cases(spark, small_dir).orderBy("case_id").limit(3)
+    months = set(case_months(cases))
+    stored = tmp_path / "by_month"
+    events.repartition(MONTH).write.partitionBy(MONTH).option("path", str(stored)).saveAsTable("events_by_month")
+    cases.write.option("path", str(tmp_path / "cases")).saveAsTable("some_cases")
+    events.drop(MONTH).withColumn("more", F.lit(1)).orderBy(F.rand(1)).write.partitionBy("QuadClass").parquet(str(tmp_path / "plain"))
+    outside = [p for p in stored.rglob("*.parquet") if int(p.parent.name.split("=")[1]) not in months]
+    assert outside
+    for path in outside:
+        # Made-up damage in months that no case needs.
+        path.write_bytes(b"not a table")
+    wanted = labeled_series(events, cases)
+    for got in (
+        series_from_warehouse(spark, "events_by_month", "some_cases"),
+        series_from_warehouse(spark, str(tmp_path / "plain"), str(tmp_path / "cases")),
+    ):
+        assert got.count() == wanted.where("true").count() > 0
+        assert got.exceptAll(wanted).isEmpty()
+    for missing in ("no_such_table", "some_cases"):
+        with pytest.raises(AnalysisException):
+            series_from_warehouse(spark, missing, "some_cases")
