@@ -37,7 +37,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventrisk.llm.components import connected_components
-from eventrisk.llm.tables import read, store, texts
+from eventrisk.llm.tables import intermediate, read, store, texts
 from eventrisk.llm.words import LOWER, Words, map_words, mix, sequence_hashes
 
 #: Parts beyond the number that similar sets can differ in, so that some equal part is not empty.
@@ -247,12 +247,8 @@ def _open_partitions(open_parts: DataFrame, tokens: DataFrame, percent: int) ->
     return dealt(held, "held", "asked").cogroup(dealt(asked, "asked", "held")).applyInArrow(_compare_blocks(percent), "a long, b long")
 
 
-def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
-    """(doc_id, n_shingles, component_id) where documents link at a Jaccard similarity of ``percent`` or more.
-
-    ``component_id`` is the smallest ``doc_id`` that a document reaches by links.
-    """
-    docs = texts(docs)
+def _labelled(docs: DataFrame, length: int, percent: int) -> DataFrame:
+    """(digest, doc_id, n_shingles, component) of (doc_id, text); equal components are linked."""
 
     def described(ids: np.ndarray, words: Words) -> dict[str, np.ndarray]:
         tokens, first = shingle_sets(words, length)
@@ -307,7 +303,16 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
 
     led = store(_similar(_leader_pairs(members), tokens, percent))
     rest = store(_open_partitions(_open_parts(grouped(members, led)), tokens, percent))
-    labelled = store(grouped(sets, led.union(rest)))
+    return store(grouped(sets, led.union(rest)), keep=True)
+
+
+def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
+    """(doc_id, n_shingles, component_id) where documents link at a Jaccard similarity of ``percent`` or more.
+
+    ``component_id`` is the smallest ``doc_id`` that a document reaches by links.
+    """
+    with intermediate(docs.sparkSession):
+        labelled = _labelled(texts(docs), length, percent)
     smallest = labelled.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return labelled.join(smallest.hint("shuffle_hash"), "component").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")

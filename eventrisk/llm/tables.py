@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventrisk.sources.sinks import checkpoint_dir
 
+_made: ContextVar[list[str] | None] = ContextVar("tables of the step at hand", default=None)
+
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
@@ -19,7 +24,21 @@ def texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
 
 
-def store(df: DataFrame) -> DataFrame:
+@contextmanager
+def intermediate(spark: SparkSession) -> Iterator[None]:
+    """Removes the tables that ``store`` writes inside the block at its end, but for those with ``keep``."""
+    paths: list[str] = []
+    before = _made.set(paths)
+    try:
+        yield
+    finally:
+        _made.reset(before)
+        for path in paths:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def store(df: DataFrame, keep: bool = False) -> DataFrame:
     """Write ``df`` under the shared checkpoint folder and read it back, which cuts its lineage.
 
     A lost executor then costs only its own tasks. The shuffle files of the
@@ -27,6 +46,9 @@ def store(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
+    made = _made.get()
+    if made is not None and not keep:
+        made.append(path)
     key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
     before = spark.conf.get(key, None)
     spark.conf.set(key, "true")
