@@ -2,7 +2,7 @@
 
 A byte table says which bytes separate words (value 0) and how the others count
 (for example lower-cased). Every text of a batch is handled at once with numpy,
-in slices of about a megabyte, so memory stays bounded for any batch; a single
+in slices of about half a megabyte, so memory stays bounded for any batch; a single
 longer text makes a slice of its own. NULL texts have no words.
 """
 
@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
 
