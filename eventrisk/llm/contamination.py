@@ -4,8 +4,12 @@ The benchmark is the query set. Every slice of documents in a scan task gets a
 suffix array: the document positions whose following words could start a test
 window, sorted by those words. Each test suffix is looked up in it by binary
 search, which gives all its places in the slice at once, and places that follow
-each other in both texts are joined to the longest verbatim match. Documents
-are read once and not shuffled.
+each other are joined to the longest match with an item. Each distinct window of
+an item is looked up once, so texts that repeat a few words endlessly cost no more
+than others. Documents are read once and not shuffled.
+
+A match is a stretch of a document of which every window stands in the item. It is
+verbatim in the item too, unless the item repeats 12 words or more.
 
 The benchmark travels to the executors in blocks of a bounded size; a benchmark
 of more than one block only adds scans to the same pass, with the same result.
@@ -48,21 +52,15 @@ class TestSuffixes:
         self.vocabulary = np.unique(np.concatenate([np.zeros(0, np.uint64), *hashes]))
         self.mask = np.zeros(1 << _MASK_BITS, bool)
         self.mask[self.vocabulary >> np.uint64(64 - _MASK_BITS)] = True
-        by_length: dict[int, list[tuple[int, int, np.ndarray]]] = {}
-        place = 0
+        by_length: dict[int, list[tuple[int, np.ndarray]]] = {}
         for item, words in enumerate(hashes):
             length = min(window, len(words))
             if length:
                 rows = words[np.arange(len(words) - length + 1)[:, None] + np.arange(length)]
-                by_length.setdefault(length, []).append((item, place, rows))
-            place += len(words) + 1
-        #: length -> keys, their item and their place in the whole block's text
+                by_length.setdefault(length, []).append((item, np.unique(self.keys(rows))))
+        #: length -> the distinct keys of each item, and their item
         self.suffixes = {
-            length: (
-                self.keys(np.concatenate([rows for _, _, rows in found])),
-                np.concatenate([np.full(len(rows), item) for item, _, rows in found]),
-                np.concatenate([at + np.arange(len(rows)) for _, at, rows in found]),
-            )
+            length: (np.concatenate([keys for _, keys in found]), np.repeat([item for item, _ in found], [len(keys) for _, keys in found]))
             for length, found in by_length.items()
         }
 
@@ -76,7 +74,7 @@ class TestSuffixes:
         return self.vocabulary[at] == hashes
 
     def matches(self, words: Words) -> list[list[tuple[str | None, int, int]]]:
-        """For each text the longest verbatim matches: (item_id, first word, number of words)."""
+        """For each text the longest matches: (item_id, first word, number of words)."""
         found: list[list[tuple[str | None, int, int]]] = [[] for _ in range(len(words.first) - 1)]
         if not len(self.vocabulary) or not len(words.hashes):
             return found
@@ -85,7 +83,7 @@ class TestSuffixes:
         inside[maybe[self.known(words.hashes[maybe])] + 1] = 1
         inside = np.cumsum(inside)
         text_of = words.text_of
-        for length, (keys, items, places) in self.suffixes.items():
+        for length, (keys, items) in self.suffixes.items():
             begin = np.flatnonzero(inside[length:] - inside[:-length] == length)
             begin = begin[text_of[begin] == text_of[begin + length - 1]]
             if not len(begin):
@@ -95,18 +93,17 @@ class TestSuffixes:
             suffixes, begin = suffixes[order], begin[order]
             low = np.searchsorted(suffixes, keys, "left")
             count = np.searchsorted(suffixes, keys, "right") - low
-            test = np.repeat(np.arange(len(keys)), count)
-            at = begin[np.repeat(low - np.cumsum(count) + count, count) + np.arange(len(test))]
-            # Matches that go on in both texts lie on one diagonal, at consecutive words of one document.
-            diagonal = at - places[test]
-            order = np.lexsort((at, diagonal))
-            at, diagonal, test = at[order], diagonal[order], test[order]
+            item = np.repeat(items, count)
+            at = begin[np.repeat(low - np.cumsum(count) + count, count) + np.arange(len(item))]
+            # A match goes on while the next word of the same document begins a window of the same item.
+            order = np.lexsort((at, item))
+            at, item = at[order], item[order]
             new = np.ones(len(at), bool)
-            new[1:] = (diagonal[1:] != diagonal[:-1]) | (at[1:] != at[:-1] + 1) | (text_of[at[1:]] != text_of[at[:-1]]) | (items[test[1:]] != items[test[:-1]])
+            new[1:] = (item[1:] != item[:-1]) | (at[1:] != at[:-1] + 1) | (text_of[at[1:]] != text_of[at[:-1]])
             first = np.flatnonzero(new)
             for a, b in zip(first, [*first[1:], len(at)]):
                 text = text_of[at[a]]
-                found[text].append((self.ids[items[test[a]]], int(at[a] - words.first[text]), int(b - a + length - 1)))
+                found[text].append((self.ids[item[a]], int(at[a] - words.first[text]), int(b - a + length - 1)))
         return found
 
 
