@@ -4,8 +4,10 @@ Fixed cut-offs fit one kind of text. Here every language and source gets its
 own: mergeable quantile sketches of each statistic, kept per language and
 source, give the quartiles, and a document is dropped if a statistic lies
 further above the third quartile than ``SPREADS`` times the distance between
-them. Sketches of sources with few documents are replaced by the merged
-sketches of their language. Documents that fail the base rule (too short or too
+them. The merged sketches of a language give its own quartiles, which count like
+``LANGUAGE_DOCS`` more documents of each of its sources: a source of a few documents
+is judged almost as its language is, a large one by itself, with no step between.
+Documents that fail the base rule (too short or too
 repetitive) are dropped first and don't enter the sketches.
 
 Rules: words stand between ASCII whitespace. NULL and blank texts have no words
@@ -27,8 +29,8 @@ SPACE = " \t\n\v\f\r"
 SYMBOLS = "[#*$%&|<>]+"
 WINDOW = 5
 SPREADS = 3.0
-#: A source with fewer documents than this is judged by its whole language.
-LEAST_DOCS = 200
+#: As many documents does a language's quartile weigh beside the quartile of one of its sources.
+LANGUAGE_DOCS = 200
 #: Statistics and the least distance between quartiles that each is taken to have, so that a source
 #: whose documents are all alike doesn't drop one for a single symbol or a repeated line.
 STATISTICS = {
@@ -119,9 +121,12 @@ def adaptive_thresholds(statistics: DataFrame) -> DataFrame:
     by_lang = by_source.groupBy("lang").agg(*(F.kll_merge_agg_double(name).alias(f"{name}_lang") for name in STATISTICS))
     both = by_source.alias("s").join(by_lang.alias("l"), F.col("s.lang").eqNullSafe(F.col("l.lang")))
 
+    def quartile(name: str, rank: float) -> Column:
+        own, common = (F.kll_sketch_get_quantile_double(sketch, F.lit(rank)) for sketch in (name, f"{name}_lang"))
+        return (F.col("n") * own + LANGUAGE_DOCS * common) / (F.col("n") + LANGUAGE_DOCS)
+
     def most(name: str, least_spread: float) -> Column:
-        sketch = F.when(F.col("n") >= LEAST_DOCS, F.col(name)).otherwise(F.col(f"{name}_lang"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(rank)) for rank in (0.25, 0.75))
+        low, high = quartile(name, 0.25), quartile(name, 0.75)
         return (high + SPREADS * F.greatest(high - low, F.lit(least_spread))).alias(f"{name}_most")
 
     return both.select("s.lang", "s.source", *(most(name, spread) for name, (_, spread) in STATISTICS.items()))
