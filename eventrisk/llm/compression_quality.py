@@ -13,7 +13,7 @@ The dictionaries and the curve are fitted on a bounded sample
 (``SAMPLE_PER_CLASS`` texts of each class); every document is scored whole.
 
 Rules: NULL and empty texts have difference 0 and get the curve's score there.
-With fewer than 30 labelled texts of either class every score is 0.5. Repeated rows are scored
+Without labelled texts of both classes every score is 0.5. Repeated rows are scored
 alike. Rows without ``doc_id`` are left out. Other columns are not looked at.
 """
 
@@ -35,11 +35,20 @@ PIECE_BYTES = 2048
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
-    data = zstandard.ZstdCompressionDict(dictionary)
+    # Read as a trained dictionary if it has the mark of one, else as plain text.
+    data = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_AUTO)
     data.precompute_compress(level=LEVEL)
     return zstandard.ZstdCompressor(dict_data=data, write_checksum=False, write_content_size=False, write_dict_id=False)
 
 
+def build_dictionary(examples: list[bytes]) -> zstandard.ZstdCompressionDict:
+    """A dictionary of what the examples have in common, or of the examples themselves where they are too few to tell."""
+    try:
+        return zstandard.train_dictionary(DICTIONARY_BYTES, examples)
+    except zstandard.ZstdError:
+        return zstandard.ZstdCompressionDict(b"\n".join(examples)[-DICTIONARY_BYTES:], dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+
+
 def size_differences(batch: list[str | None], good: zstandard.ZstdCompressor, bad: zstandard.ZstdCompressor) -> np.ndarray:
     """Bytes saved by the good dictionary rather than the bad one, per byte of text."""
 
@@ -69,12 +78,11 @@ def score_quality(docs: DataFrame, sample: DataFrame) -> DataFrame:
     rows = sample.orderBy("doc_id").collect()
     # Every third text fits the curve, so that it judges texts that the dictionaries have not seen.
     by_class = {label: [r["text"] for r in rows if r["label"] == label] for label in (0, 1)}
-    if min(map(len, by_class.values())) < 30:
+    if not all(by_class.values()):
         return docs.select("doc_id", F.lit(0.5).alias("score"))
-    dictionaries = [
-        zstandard.train_dictionary(DICTIONARY_BYTES, [t.encode() for i, t in enumerate(by_class[label]) if i % 3]).as_bytes()
-        for label in (1, 0)
-    ]
+    # A single text of a class has to serve for both.
+    examples = {label: [t for i, t in enumerate(found) if i % 3] or found for label, found in by_class.items()}
+    dictionaries = [build_dictionary([t.encode() for t in examples[label]]).as_bytes() for label in (1, 0)]
     held = [(text, label) for label in (0, 1) for text in by_class[label][::3]]
     x = size_differences([t for t, _ in held], *map(_compressor, dictionaries))
     scale, slope, intercept = fit_curve(x, np.array([label for _, label in held], float))

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 #: Longest text that a training sample takes; longer ones are still scored whole.
 SAMPLE_CHARS = 50_000
+#: Characters that the texts of one class in a training sample have together at most.
+CLASS_CHARS = 50_000_000
 
 
 def held_out(doc_id: Column, folds: int, fold: int) -> Column:
@@ -29,4 +31,5 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
     rows = docs.join(F.broadcast(chosen), "doc_id").where(F.length("text").between(1, SAMPLE_CHARS))
     rows = rows.groupBy("doc_id", "label", "place").agg(F.min("text").alias("text"))
     again = Window.partitionBy("label").orderBy("place")
-    return rows.withColumn("place", F.row_number().over(again)).where(F.col("place") <= per_class).select("doc_id", "text", "label")
+    places = {"place": F.row_number().over(again), "chars": F.sum(F.length("text")).over(again)}
+    return rows.withColumns(places).where((F.col("place") <= per_class) & (F.col("chars") <= CLASS_CHARS)).select("doc_id", "text", "label")

@@ -6,7 +6,8 @@ or symbols, and the rates of capitals, punctuation and symbols inside words.
 A fixed list of insults can't know every language, so a second lexicon of words
 and word stems is learned from labelled texts: those far more common in toxic
 texts than in others. The trees are fitted on further labelled texts, and an
-isotonic curve fitted on the rest turns their output into a probability.
+isotonic curve fitted on the rest turns their output into a probability. A class
+of fewer than four texts lends the same ones to several of these steps.
 
 All three are fitted on a bounded sample (``SAMPLE_PER_CLASS`` texts of each
 class); every document is scored whole.
@@ -23,7 +24,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventrisk.llm.labelled import held_out, labelled_sample
@@ -156,17 +157,28 @@ def toxicity_features(docs: DataFrame, learned: np.ndarray) -> DataFrame:
     return map_words(docs, ALPHANUMERIC, schema, lambda ids, words: _features(ids, words, learned))
 
 
+def _in_parts(sample: DataFrame, parts: int = 4) -> DataFrame:
+    """The texts of each class dealt to ``parts`` parts in turn; those of a smaller class are in several, so that no part lacks one."""
+    of_class = Window.partitionBy("label")
+    places = {
+        "place": F.row_number().over(of_class.orderBy(F.xxhash64("doc_id", F.lit("part")), "doc_id")),
+        "turn": F.least(F.count("*").over(of_class), F.lit(parts)),
+    }
+    part = F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+    return sample.withColumns(places).withColumn("part", part).where("place % turn = part % turn").drop("place", "turn")
+
+
 def score_toxicity(docs: DataFrame, sample: DataFrame) -> DataFrame:
     """(doc_id, score): the probability that a text is toxic, learned from ``sample`` (doc_id, text, label)."""
     docs = texts(docs)
-    sample = store(sample.withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(4))))
-    if sample.where("part > 1").select("part", "label").distinct().count() < 4:
+    sample = store(_in_parts(sample))
+    if sample.select("label").distinct().count() < 2:
         return docs.select("doc_id", F.lit(0.0).alias("score"))
     learned = learn_lexicon(sample.where("part < 2"))
     assemble = VectorAssembler(inputCols=FEATURES, outputCol="features")
     others = sample.where("part > 1")
     rows = store(
-        assemble.transform(toxicity_features(others, learned)).join(others.select("doc_id", "part", "label"), "doc_id").coalesce(1)
+        assemble.transform(toxicity_features(others.dropDuplicates(["doc_id"]), learned)).join(others.select("doc_id", "part", "label"), "doc_id").coalesce(1)
     )
     trees = GBTClassifier(labelCol="label", maxIter=20, maxDepth=3, stepSize=0.3, seed=7).fit(rows.where("part = 2"))
 

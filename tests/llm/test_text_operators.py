@@ -146,6 +146,17 @@ def test_benchmark_text(spark, docs, rows):
         assert (got[i]["n_words"], got[i]["n_hit"], got[i]["items"]) == (len(own), len(hit), sorted(found))
 
 
+def test_benchmark_text_that_repeats_one_word_is_one_match(spark):
+    benchmark = spark.createDataFrame([("a", "again " * 100_000), ("b", "again " * 20)], "item_id string, text string")
+    docs = spark.createDataFrame([(1, "so " + "again " * 200_000), (2, "again " * 12), (3, "and " + "again " * 13)], "doc_id long, text string")
+    got = by_id(contamination.find_benchmark_text(docs, benchmark))
+    assert {i: [tuple(m) for m in r["matches"]] for i, r in got.items()} == {
+        1: [("a", 1, 200_000), ("b", 1, 200_000)],
+        2: [],
+        3: [("a", 1, 13), ("b", 1, 13)],
+    }
+
+
 def test_mix_meets_every_target(docs, rows):
     got = by_id(curriculum.mix_sources(docs))
     assert {i: r["size"] for i, r in got.items()} == {i: len((x or "").encode().split()) for i, x in rows.items()}
@@ -171,6 +182,19 @@ def test_text_statistics(docs, rows):
         assert not (got[i]["kept"] and got[i]["base_failed"])
 
 
+def test_thresholds_move_smoothly_from_language_to_source(spark):
+    """Sources of 1 to 20,000 texts whose words are longer than those of the rest of their language."""
+    sizes = [1, 150, 250, 20_000]
+    rows = "doc_id, 'en' AS lang, {} AS source, 20L AS n_words, {}L AS word_chars, 0L AS n_symbols, 1L AS n_lines, 0L AS n_dup_lines, 0L AS n_repeat_words, false AS base_failed"
+    table = spark.range(100_000).toDF("doc_id").selectExpr(*rows.format("'rest'", 80).split(", "))
+    for n in sizes:
+        table = table.union(spark.range(n).toDF("doc_id").selectExpr(*rows.format(f"'{n}'", 200).split(", ")))
+    limits = {r["source"]: r["word_length_most"] for r in quality_thresholds.adaptive_thresholds(table).collect()}
+    # Words of 4 characters in the language, of 10 in the source, and three times the least spread of 1 above that.
+    for n in sizes:
+        assert limits[str(n)] == pytest.approx((n * 10 + 200 * 4) / (n + 200) + 3)
+
+
 def test_personal_data_formats(spark):
     texts = {
         1: "a@b.c_d@e.f x@y@z.w",
@@ -254,6 +278,20 @@ def test_compression_judges_long_texts_like_their_parts(spark):
     assert min(scores[1]["score"], scores[2]["score"]) > 0.9 and max(scores[3]["score"], scores[4]["score"]) < 0.1
 
 
+@pytest.mark.parametrize("n", [2, 4, 10])
+def test_classifiers_learn_from_few_texts(spark, n):
+    bad = "### ".join(f"w{k}" for k in range(90))
+    good = " ".join(f"w{k}" for k in range(90))
+    texts = spark.createDataFrame([(1, good), (2, bad)], "doc_id long, text string")
+    sample = spark.createDataFrame([(i, good if i % 2 else bad, i % 2) for i in range(n)], "doc_id long, text string, label int")
+    scores = by_id(compression_quality.score_quality(texts, sample))
+    assert scores[1]["score"] > 0.5 > scores[2]["score"]
+    insult = "you idiot and you fool " * 5
+    sample = spark.createDataFrame([(i, insult if i % 2 else good, i % 2) for i in range(n)], "doc_id long, text string, label int")
+    scores = by_id(toxicity.score_toxicity(texts.union(spark.createDataFrame([(3, insult)], "doc_id long, text string").selectExpr("doc_id", "text")), sample))
+    assert scores[3]["score"] > 0.5 > scores[1]["score"]
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     sample = none.selectExpr("doc_id", "text", "1 AS label")
