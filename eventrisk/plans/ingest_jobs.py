@@ -9,10 +9,13 @@ All tables live under the job's output folder (see ``sources.sinks``):
 * ``daily_root_counts``: append-only partial counts per batch of records;
   the table's value is their sum, and a batch already present is skipped, so
   resubmitted or late batches never double-count.
+* ``applied_event_files``: append-only record of the event files whose batches
+  are in ``daily_root_counts``; they are not read again.
 """
 
 from __future__ import annotations
 
+import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +48,8 @@ _COUNTS_SCHEMA = T.StructType(
     ]
 )
 
+_APPLIED_SCHEMA = T.StructType([T.StructField("load", T.StringType()), T.StructField("file", T.StringType())])
+
 # Columns compared when checking the latest table.
 LATEST_COLUMNS = [
     "GLOBALEVENTID",
@@ -166,9 +171,14 @@ def fold_batches(spark: SparkSession, assigned: DataFrame, table: str, batch_col
     return batches
 
 
-def folded_counts(spark: SparkSession, table: str) -> DataFrame:
-    """The stored counts summed over batches: per case, day and raw root code."""
+def folded_counts(spark: SparkSession, table: str, loads: list[str] | None = None) -> DataFrame:
+    """The stored counts summed over batches: per case, day and raw root code.
+
+    ``loads`` leaves out batches whose name begins with another load.
+    """
     parts = _current(store.read_parts(spark, table, _COUNTS_SCHEMA))
+    if loads is not None:
+        parts = parts.where(F.substring_index(BATCH_COL, " ", 1).isin(loads))
     return parts.groupBy(*COUNT_KEYS).agg(F.sum("event_count").cast("long").alias("event_count"))
 
 
@@ -178,13 +188,41 @@ def publication_day_batches(events: DataFrame, cases: DataFrame) -> DataFrame:
     return assigned.withColumn(BATCH_COL, F.date_format(VERSION_TIME, "yyyy-MM-dd"))
 
 
+def _file_loads(applied: DataFrame, files: dict[str, str]) -> tuple[list[str], list[str]]:
+    """(loads that still hold, files to count), given the record of applied files and the state of those there now.
+
+    A load was counted as a whole, so it is void once one of its files is changed or gone; its other files are counted again.
+    """
+    loads: dict[str, set[str]] = {}
+    for load, file in applied.distinct().collect():
+        loads.setdefault(load, set()).add(file)
+    there, done, valid = set(files.values()), set(), []
+    for load, states in sorted(loads.items()):
+        # Two runs side by side may have counted the same file; one of them is enough.
+        if states <= there and not states & done:
+            valid.append(load)
+            done |= states
+    return valid, sorted(path for path, state in files.items() if state not in done)
+
+
 def incremental_daily_counts_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold each publication day's records into stored per-case daily counts.
 
-    Every publication day is one batch; only new or changed days are written,
-    so the table is the full recount after any rerun or late delivery.
+    Only event files that no earlier run has applied are read. Every publication
+    day in them is one batch, added to the counts of that day from other files,
+    so the table is the full recount after any rerun or late delivery. A changed
+    case table makes every file count anew.
     """
-    table = counts_table(spark, data_dir)
-    batches = publication_day_batches(TB.news_events(spark, data_dir), TB.study_cases(spark, data_dir))
-    log.info("daily counts: batches applied=%d", fold_batches(spark, batches, table))
-    return folded_counts(spark, table)
+    table, record = counts_table(spark, data_dir), dataset_path(spark, data_dir, "tables", "applied_event_files")
+    cases = store.fingerprint(spark, TB.table_path(data_dir, "study_cases"))
+    files = {path: f"{cases}:{state}" for path, state in store.file_states(spark, TB.table_path(data_dir, "news_events")).items()}
+    loads, new = _file_loads(store.read_parts(spark, record, _APPLIED_SCHEMA), files)
+    if new:
+        # Named by its files, so that a run that died before the record was written finds its own batches again.
+        load = hashlib.sha1("\n".join(files[path] for path in new).encode()).hexdigest()
+        batches = publication_day_batches(TB.read_table(spark, new, S.NEWS_EVENTS), TB.study_cases(spark, data_dir))
+        named = batches.withColumn(BATCH_COL, F.concat_ws(" ", F.lit(load), BATCH_COL))
+        log.info("daily counts: files=%d batches applied=%d", len(new), fold_batches(spark, named, table))
+        store.append_part(spark, record, spark.createDataFrame([(load, files[path]) for path in new], _APPLIED_SCHEMA))
+        loads.append(load)
+    return folded_counts(spark, table, loads)

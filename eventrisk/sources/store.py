@@ -35,16 +35,26 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def fingerprint(spark: SparkSession, path: str) -> str:
-    """A short hash of the names, sizes and times of the files under ``path``."""
+def _listed(spark: SparkSession, path: str) -> list:
     fs, hpath, _ = _fs(spark, path)
     files, found = fs.listFiles(hpath, True), []
     while files.hasNext():
-        status = files.next()
-        found.append(f"{status.getPath().getName()}:{status.getLen()}:{status.getModificationTime()}")
+        found.append(files.next())
+    return found
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A short hash of the names, sizes and times of the files under ``path``."""
+    found = [f"{s.getPath().getName()}:{s.getLen()}:{s.getModificationTime()}" for s in _listed(spark, path)]
     return hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()[:10]
 
 
+def file_states(spark: SparkSession, path: str) -> dict[str, str]:
+    """Each data file under ``path`` with its path, size and time as one string; a file that changes gets another."""
+    files = [s for s in _listed(spark, path) if not s.getPath().getName().startswith(("_", "."))]
+    return {s.getPath().toString(): f"{s.getPath().toString()}:{s.getLen()}:{s.getModificationTime()}" for s in files}
+
+
 def _complete(spark: SparkSession, table: str, prefix: str) -> list[int]:
     fs, hpath, jvm = _fs(spark, table)
     if not fs.exists(hpath):

@@ -18,9 +18,9 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, path: str, declared) -> DataFrame:
-    """Read ``path`` with a declared schema, columns matched by name."""
-    return spark.read.schema(declared).parquet(path)
+def read_table(spark: SparkSession, path: str | list[str], declared) -> DataFrame:
+    """Read ``path``, or several, with a declared schema, columns matched by name."""
+    return spark.read.schema(declared).parquet(*([path] if isinstance(path, str) else path))
 
 
 def news_events(spark: SparkSession, data_dir: str) -> DataFrame:

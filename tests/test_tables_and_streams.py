@@ -13,7 +13,14 @@ from eventrisk import schema as S
 from eventrisk.operators import counts as C
 from eventrisk.operators.cases import assign_cases
 from eventrisk.operators.versions import latest_versions
-from eventrisk.plans.ingest_jobs import append_new_events, fold_batches, folded_counts, read_events, upsert_latest
+from eventrisk.plans.ingest_jobs import (
+    append_new_events,
+    fold_batches,
+    folded_counts,
+    incremental_daily_counts_merge,
+    read_events,
+    upsert_latest,
+)
 from eventrisk.plans import event_jobs as E
 from eventrisk.plans.event_jobs import series_from_warehouse
 from eventrisk.plans.series import labeled_series
@@ -93,6 +100,44 @@ def test_fold_batches_replaces_a_partly_delivered_day(spark, tmp_path):
     assert rows_of(folded_counts(spark, table).select(*want.columns)) == rows_of(want)
 
 
+def test_daily_counts_read_only_files_not_yet_applied(spark, tmp_path):
+    folder = tmp_path / "events-by-file"
+    cases_frame(spark).write.parquet(str(folder / "study_cases.parquet"))
+    events = folder / "news_events.parquet"
+
+    def deliver(seed):
+        events_frame(spark, seed=seed).coalesce(1).write.mode("append").parquet(str(events))
+
+    def files():
+        return {p for p in events.iterdir() if p.suffix == ".parquet"}
+
+    def counts():
+        return rows_of(incremental_daily_counts_merge(spark, str(folder)))
+
+    def recount():
+        assigned = assign_cases(spark.read.parquet(str(events)), cases_frame(spark), keep=["SQLDATE", "EventRootCode"])
+        return rows_of(C.daily_root_counts(assigned).select("case_id", "SQLDATE", "EventRootCode", "event_count"))
+
+    deliver(1)
+    assert counts() == recount()
+    first = files()
+    deliver(2)  # more records of the same publication days
+    want = recount()
+    # From here on the first file can't be read, though its size and time are as before.
+    contents = {}
+    for path in first:
+        state = path.stat()
+        contents[path] = path.read_bytes()
+        path.write_bytes(bytes(state.st_size))
+        os.utime(path, ns=(state.st_atime_ns, state.st_mtime_ns))
+    assert counts() == want
+    assert counts() == want
+    # A file that is written anew is counted anew, in place of what it held before.
+    for path in first:
+        path.write_bytes(contents[path])
+    assert counts() == want
+
+
 def test_approximate_counts_stay_within_five_percent(spark, mid_dir):
     events = TB.news_events(spark, mid_dir).where("Actor1CountryCode IS NOT NULL")
     month = F.to_date(F.substring(F.col("SQLDATE").cast("string"), 1, 6), "yyyyMM").alias("month")
