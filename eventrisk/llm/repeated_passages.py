@@ -9,9 +9,10 @@ ever compared:
    mostly share theirs, so few are shuffled. Those of one document only are done.
 2. Windows with a shared representative are compared as a whole, which confirms
    the recurring ones and finds the first document of each.
-3. The first document's passages are compiled into Aho-Corasick automata over
-   words, one set for each group of documents that repeats them, and all texts
-   of the group run through them. The words of the passage decide, not hashes.
+3. The first document's passages, in stretches of some dozen words, go to the
+   documents that repeat a window of them, so what is sent stays in proportion to
+   what is repeated, however long the first document's text is. They are compiled into Aho-Corasick automata over words, one set for each group of documents that
+   repeats them, and all texts of the group run through them. The words of the passage decide, not hashes.
 
 Automata hold a bounded number of words; more passages make more automata.
 
@@ -39,6 +40,8 @@ WINDOW = 13
 PART = 6
 TILE = (WINDOW + 1) // 2
 SIDE = WINDOW - TILE
+#: Windows in one stretch of a passage; stretches overlap, so that each window lies whole in one.
+STRETCH = 10 * TILE
 #: Words of passages in one automaton.
 AUTOMATON_WORDS = 200_000
 
@@ -71,7 +74,7 @@ def _representative_rows(ids: np.ndarray, words: Words) -> dict[str, np.ndarray]
 
 
 def _suspected_runs(batches):
-    """Stretches of text in which every window has a shared representative."""
+    """Stretches of text in which every window has a shared representative, of ``STRETCH`` windows at most."""
     for batch in batches:
         doc_ids, places, found = [], [], []
         ids = batch.column(0).to_numpy(zero_copy_only=False)
@@ -86,16 +89,19 @@ def _suspected_runs(batches):
                 at = start[part][among(least[part], known)]
                 if len(at):
                     first = np.flatnonzero(np.concatenate([[True], np.diff(at) > 1]))
-                    for a, b in zip(at[first], at[np.append(first[1:], len(at)) - 1]):
-                        doc_ids.append(ids[low + i])
-                        places.append(int(a - words.first[i]))
-                        found.append(words.data[words.start[a] : words.end[b + WINDOW - 1]].tobytes().decode())
+                    for run_start, run_end in zip(at[first], at[np.append(first[1:], len(at)) - 1]):
+                        for a in range(run_start, run_end + 1, STRETCH):
+                            b = min(a + STRETCH - 1, run_end)
+                            doc_ids.append(ids[low + i])
+                            places.append(int(a - words.first[i]))
+                            found.append(words.data[words.start[a] : words.end[b + WINDOW - 1]].tobytes().decode())
         yield pa.RecordBatch.from_pydict({
             "doc_id": pa.array(doc_ids, pa.int64()), "place": pa.array(places, pa.int64()), "passage": pa.array(found, pa.string())
         })
 
 
 def _window_rows(batches):
+    """The windows of each stretch; one that a document repeats close by is given once."""
     for batch in batches:
         ids, places = (batch.column(k).to_numpy(zero_copy_only=False) for k in (0, 1))
         for low, high, words in word_slices(batch.column(2), PLAIN):
@@ -104,7 +110,10 @@ def _window_rows(batches):
             start = np.arange(len(hashes))
             start = start[text_of[start] == text_of[start + WINDOW - 1]]
             row = low + text_of[start]
-            yield pa.RecordBatch.from_pydict({"window": hashes[start].view(np.int64), "doc_id": ids[row], "place": places[row]})
+            window, doc_id = hashes[start].view(np.int64), ids[row]
+            order = np.lexsort((window, doc_id))
+            once = np.sort(order[_changed(doc_id[order], window[order])])
+            yield pa.RecordBatch.from_pydict({"window": window[once], "doc_id": doc_id[once], "place": places[row[once]]})
 
 
 class _WordCodes(dict):
@@ -212,9 +221,8 @@ def _removed(batches):
             yield rows(group)
 
 
-def remove_repeated_passages(docs: DataFrame) -> DataFrame:
-    """(doc_id, text, n_words, n_removed); ``text`` has the kept words, one space between them."""
-    docs = texts(docs)
+def earlier_passages(docs: DataFrame) -> DataFrame:
+    """(doc_id, passages) of the documents that repeat text: the stretches of earlier documents that hold it."""
     parts = map_words(docs, PLAIN, "part long, doc_id long", _representative_rows)
     in_several = (F.col("first_doc") < F.col("last_doc"))
     shared = store(
@@ -240,11 +248,17 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
         .distinct()
     )
     sources = runs.select(F.col("doc_id").alias("source"), F.col("place").alias("source_place"), "passage")
-    passages = store(
+    return store(
         needed.join(sources, ["source", "source_place"])
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("source", "passage")).alias("passages"))
     )
+
+
+def remove_repeated_passages(docs: DataFrame) -> DataFrame:
+    """(doc_id, text, n_words, n_removed); ``text`` has the kept words, one space between them."""
+    docs = texts(docs)
+    passages = earlier_passages(docs)
     return (
         docs.join(passages.hint("shuffle_hash"), "doc_id", "left")
         .select("doc_id", "text", "passages")

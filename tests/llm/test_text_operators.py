@@ -73,6 +73,24 @@ def test_repeated_passages(docs, rows):
         assert (got[i]["text"], got[i]["n_words"], got[i]["n_removed"]) == (kept, len(own), len(gone))
 
 
+def test_passages_sent_stay_in_proportion_to_repeated_text(spark):
+    """One long text, a whole copy of it and many documents that repeat 20 words of it."""
+    rng = random.Random(8)
+    long = [f"w{rng.randrange(10**6)}" for _ in range(20_000)]
+    texts = {0: " ".join(long), 500: " ".join(long)}
+    for i in range(1, 300):
+        at = rng.randrange(len(long) - 20)
+        texts[i] = " ".join([f"own{i}", *long[at : at + 20], f"end{i}"])
+    docs = spark.createDataFrame([*texts.items()], "doc_id long, text string")
+    sent = {i: sum(len(p["passage"].split()) for p in r["passages"]) for i, r in by_id(repeated_passages.earlier_passages(docs)).items()}
+    assert sent.keys() == texts.keys() - {0}
+    longest = repeated_passages.STRETCH + repeated_passages.WINDOW - 1
+    assert max(sent[i] for i in range(1, 300)) <= 2 * longest
+    assert sent[500] <= 1.25 * len(long)
+    removed = by_id(repeated_passages.remove_repeated_passages(docs))
+    assert removed[500]["n_removed"] == len(long) and {removed[i]["n_removed"] for i in range(1, 300)} == {20}
+
+
 @pytest.mark.parametrize("keep_first", [False, True])
 def test_common_lines(docs, rows, keep_first):
     key = lambda line: line.strip(SPACE).translate(LOWER)
