@@ -1,10 +1,13 @@
 """Find personal data: fixed formats by rule, other spans by several weak labelers.
 
 E-mail and IP addresses, payment cards and phone numbers have exact formats.
-For everything else - access tokens, identity and account numbers, masked
-e-mail addresses - no single rule is reliable. Wide patterns propose spans, and
-four labelers vote on each: its shape, a gazetteer of telling words before it,
-the punctuation around it and the variety of its characters. Expectation-
+For everything else - names, street addresses, birth dates, access tokens,
+identity and account numbers, masked e-mail addresses - no single rule is
+reliable. Wide patterns propose spans, and four labelers vote on each: its shape
+or a gazetteer of given names, titles and kinds of streets, telling words before
+it, the punctuation around it and the variety of its characters. Numbers and
+codes that follow a word like "order" or "commit" are rejected outright, and so
+are dates without a word of birth and numbers without any telling word before them. Expectation-
 maximisation over the counts of vote patterns estimates how reliable each
 labeler is, and a logistic classifier trained on the resulting probabilities
 decides on every span. Only the counts of vote patterns, whose number is fixed
@@ -12,7 +15,8 @@ by the labelers, reach the driver.
 
 Rules: NULL and empty texts hold nothing. Matches of a kind are leftmost and
 don't overlap; a match that fails its check is dropped and not tried again
-from within. Proposed spans that touch a fixed-format span are left out.
+from within. Proposed spans that touch a fixed-format span are left out, and
+numbers and codes that touch a name, address, date or identity document too.
 Repeated rows are each searched. An empty table gives an empty result. Other
 columns are not looked at.
 """
@@ -42,6 +46,54 @@ PROPOSED = {
     "number": r"(?<![A-Za-z0-9])[0-9](?:[\x20./-]?[0-9]){6,}+(?![A-Za-z0-9])",
     "masked_email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+\x20?[(\[]at[)\]]\x20?[A-Za-z0-9-]{1,64}+(?:\x20?[(\[]dot[)\]]\x20?[A-Za-z0-9-]{1,64}+)++",
 }
+#: Given names that are common in English, German, French and Spanish.
+GIVEN_NAMES = (
+    "Adam Alice Ana Andrea Andrew Anna Anne Anthony Antonio Barbara Carlos Carmen Caroline Catherine Charles Christian Christine Claire Claudia "
+    "Daniel David Elena Elizabeth Emily Emma Eric Eva Felix Francisco Frank George Hannah Hans Helen Isabel Jack James Jane Javier Jean Jennifer "
+    "Johannes John Jonas José Joseph Juan Julia Karen Karl Katharina Kevin Laura Lisa Louis Lucas Lucía Luis Manuel Marc Marco Margaret Maria "
+    "María Marie Mark Martin Mary Michael Michel Miguel Monika Nicolas Nina Olivia Pablo Patricia Paul Pedro Peter Philip Pierre Rachel Richard "
+    "Robert Sabine Sandra Sarah Sofia Sophie Stefan Stephen Susan Thomas Ursula Victor William Wolfgang"
+).split()
+TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sra".split()
+STREETS = "Street St Road Rd Avenue Ave Lane Ln Drive Boulevard Blvd Court Square Terrace Way Close".split()
+#: Capitalised words that follow a given name in names of places and institutions.
+NOT_SURNAMES = STREETS + "Airport Award Bay Bridge Church City Club College County Day Foundation Hall Hospital House Institute Island Museum Park Prize River School Station University".split()
+MONTHS = "January February March April May June July August September October November December".split()
+_NAME = r"\p{Lu}[\p{L}'’-]++"
+_SURNAME = rf"(?!(?:{'|'.join(NOT_SURNAMES)})(?!\p{{L}})){_NAME}(?!\x20(?:{'|'.join(NOT_SURNAMES)})(?!\p{{L}}))"
+_MONTH = f"(?:{'|'.join(MONTHS)})"
+
+#: Personal data that a gazetteer or the words before it give away: a pattern, and what must stand before it.
+KNOWN = {
+    "address": (
+        rf"(?<![\p{{L}}\p{{N}}])(?:[0-9]{{1,5}}[A-Za-z]?\x20(?:{_NAME}\x20){{1,3}}?(?:{'|'.join(STREETS)})(?!\p{{L}})"
+        r"|\p{Lu}\p{L}{2,30}?(?:straße|strasse|allee|gasse|platz|weg)\x20[0-9]{1,4}[a-z]?(?![\p{L}\p{N}])"
+        rf"|[0-9]{{1,4}},?\x20(?:rue|boulevard|avenue)\x20(?:(?:de|du|des|la)\x20){{0,2}}{_NAME})",
+        "",
+    ),
+    "person": (
+        rf"(?<![\p{{L}}\p{{N}}])(?:(?:{'|'.join(TITLES)})\.?\x20(?:{_NAME}\x20)??|(?:{'|'.join(GIVEN_NAMES)})\x20(?:\p{{Lu}}\.\x20)?){_SURNAME}",
+        "",
+    ),
+    "birth_date": (
+        rf"(?<![0-9])(?:[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}|[0-9]{{1,2}}[./-][0-9]{{1,2}}[./-](?:[0-9]{{4}}|[0-9]{{2}})|[0-9]{{1,2}}\.?\x20{_MONTH}\x20[0-9]{{4}}|{_MONTH}\x20[0-9]{{1,2}},?\x20[0-9]{{4}})(?![0-9])",
+        r"(?<!\p{L})(?:born|birth|birthday|dob|geboren|née? le|nacid[oa])(?!\p{L})",
+    ),
+    "identity": (
+        r"(?<![A-Za-z0-9])[A-Z]{0,3}[0-9]{6,9}[A-Z]?(?![A-Za-z0-9])",
+        r"(?<!\p{L})(?:passport|identity card|id card|national id|driving licen[cs]e|driver'?s licen[cs]e|ausweis|pasaporte|passeport)(?!\p{L})",
+    ),
+}
+#: Words that speak for a name or address.
+ABOUT_PEOPLE = r"(?<!\p{L})(?:name|patient|contact|signed|dear|lives at|address)(?!\p{L})"
+#: Numbers that are dates; only those of birth are personal.
+DATE = r"^(?:[0-9]{4}[./-][0-9]{2}[./-][0-9]{2}|[0-9]{1,2}[./-][0-9]{1,2}[./-][0-9]{4})$"
+SOCIAL_SECURITY = "^[0-9]{3}-[0-9]{2}-[0-9]{4}$"
+#: Words right before a number or code that say it names a thing, not a person.
+REJECTING = (
+    r"(?<![a-z])(?:order|invoice|commit|revision|build|version|ticket|article|item|part|serial|isbn|issn|doi|sha-?[0-9]*|md5|checksum|hash|digest)"
+    r"[^a-z0-9]{0,3}(?:(?:no|nr|number|id|hash|code)[^a-z0-9]{0,3})?$"
+)
 #: Words before a span that speak for and against personal data.
 TELLING = "token|secret|passw|api.?key|credential|ssn|social security|passport|iban|account|phone|mobile|tel|fax|born|patient|member"
 OTHER = "isbn|issn|doi|version|order|invoice|page|year|price|total|commit|sha|md5|checksum|figure|table|article"
@@ -90,6 +142,9 @@ def _vote(yes: Column, no: Column) -> Column:
 def _votes(kind: str, span: Column) -> list[Column]:
     """The labelers' votes on a proposed span: 1 personal, -1 not, 0 no opinion."""
     value, before = span["value"], F.lower(span["before"])
+    if kind in KNOWN:
+        # The gazetteer has voted by proposing the span; punctuation and variety say nothing about words and dates.
+        return [F.lit(1), F.when(before.rlike(KNOWN[kind][1] or ABOUT_PEOPLE), 1).otherwise(0), F.lit(0), F.lit(0)]
     variety = F.size(F.array_distinct(F.split(value, "")))
     return [
         _vote(
@@ -102,10 +157,21 @@ def _votes(kind: str, span: Column) -> list[Column]:
     ]
 
 
-def _proposed(kind: str, pattern: str, text: Column, taken: Column) -> Column:
+def _proposed(kind: str, text: Column, taken: Column) -> Column:
+    """Spans of a kind that touch none of the ``taken`` ones, with their votes."""
+    if kind in KNOWN:
+        pattern, cue = KNOWN[kind]
+        may_hold = text.rlike(r"\p{Lu}") if kind == "person" else text.rlike("[0-9]")
+        fits = lambda s: F.lower(s["before"]).rlike(cue)
+    else:
+        pattern = PROPOSED[kind]
+        may_hold = text.rlike(r"[0-9]|[(\[]at[)\]]")
+        # Most bare numbers are amounts or labels of things, so a number needs a telling word or a known form.
+        told = lambda s: F.lower(s["before"]).rlike(rf"(?<![a-z])(?:{TELLING})") | s["value"].rlike(SOCIAL_SECURITY)
+        fits = lambda s: ~(F.lower(s["before"]).rlike(REJECTING) | s["value"].rlike(DATE)) & (told(s) if kind == "number" else F.lit(True))
     free = F.filter(
-        F.when(text.rlike(r"[0-9]|[(\[]at[)\]]"), spans(text, pattern)).otherwise(spans(F.lit(""), pattern)),
-        lambda s: ~F.exists(taken, lambda t: (t["start"] < s["end"]) & (s["start"] < t["end"])),
+        F.when(may_hold, spans(text, pattern)).otherwise(spans(F.lit(""), pattern)),
+        lambda s: fits(s) & ~F.exists(taken, lambda t: (t["start"] < s["end"]) & (s["start"] < t["end"])),
     )
     return F.transform(
         free,
@@ -142,7 +208,7 @@ def estimate_reliability(patterns: dict[tuple[int, ...], int], steps: int = 100)
 
 
 def _features(kind: str, votes: list[int], length: int) -> list[float]:
-    return [*map(float, votes), length / 6, *(float(kind == k) for k in PROPOSED)]
+    return [*map(float, votes), length / 6, *(float(kind == k) for k in (*PROPOSED, *KNOWN))]
 
 
 def accepted_patterns(found: DataFrame) -> dict[str, list[str]]:
@@ -176,11 +242,16 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     fixed = fixed_formats(text)
     rows = docs.select("doc_id", "text", F.struct(*(column.alias(kind) for kind, column in fixed.items())).alias("fixed"))
 
+    place = lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))
+
     def others(base: Column) -> Column:
-        taken = F.concat(*(base[kind] for kind in fixed))
-        return bound(taken, lambda t: F.concat(*(_proposed(kind, pattern, text, t) for kind, pattern in PROPOSED.items())))
+        taken = F.transform(F.concat(*(base[kind] for kind in fixed)), place)
+
+        def with_rest(known: Column, taken: Column) -> Column:
+            return bound(F.concat(taken, F.transform(known, place)), lambda t: F.concat(known, *(_proposed(kind, text, t) for kind in PROPOSED)))
+
+        return bound(taken, lambda t: bound(F.concat(*(_proposed(kind, text, t) for kind in KNOWN)), lambda known: with_rest(known, t)))
 
-    place = lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))
     found = store(
         rows.select("doc_id", *(F.transform(F.col("fixed")[kind], place).alias(kind) for kind in fixed), bound(F.col("fixed"), others).alias("proposed"))
     )

@@ -231,6 +231,34 @@ def test_personal_data_formats(spark):
     assert all(not got[4][kind] for kind in ("email", "ip", "card", "phone", "others"))
 
 
+def test_personal_data_without_a_fixed_format(spark):
+    """Made-up sentences, each with the personal data it holds or none."""
+    key = "0a1b2c3d" * 5
+    planted = {
+        "The form was signed by Anna Lindqvist on Monday.": [("person", "Anna Lindqvist")],
+        "Please ask Dr. Okonkwo about it.": [("person", "Dr. Okonkwo")],
+        "She lives at 12 Green Hill Road since May.": [("address", "12 Green Hill Road")],
+        "Er wohnt in der Lindenstraße 14a, oben.": [("address", "Lindenstraße 14a")],
+        "He was born on 12/03/1984 in a small town.": [("birth_date", "12/03/1984")],
+        "Date of birth: March 4, 1990.": [("birth_date", "March 4, 1990")],
+        "Her passport number is X1234567, it says.": [("identity", "X1234567")],
+        f'token = "{key}"': [("secret", key)],
+        "Her account is 8830 1234 77 there.": [("number", "8830 1234 77")],
+        "The town has 1234567 people.": [],
+        "We sent order 1234567 last week.": [],
+        "Invoice no. 20230017 is paid.": [],
+        f"Fixed in commit {key}.": [],
+        "The fair opens on 12/03/1984 at noon.": [],
+        "They study at George Mason University and walk down George Street.": [],
+        "Of All The Words In Here None Is A Name.": [],
+        "": [],
+    }
+    docs = spark.createDataFrame([*enumerate(planted)], "doc_id long, text string")
+    got = by_id(personal_data.find_personal_data(docs))
+    found = {text: [(kind, text[start:end]) for kind, start, end in got[i]["others"]] for i, text in enumerate(planted)}
+    assert found == planted
+
+
 def test_license_notices(spark):
     texts = {1: "Some text.\nreleased under the MIT license", 2: "no notice here at all", 3: None, 4: "Licensed under CC BY-NC 4.0."}
     docs = spark.createDataFrame([*texts.items()], "doc_id long, text string")
