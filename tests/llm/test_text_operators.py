@@ -338,6 +338,36 @@ def test_classifiers_learn_from_few_texts(spark, n):
     assert scores[3]["score"] > 0.5 > scores[1]["score"]
 
 
+def test_reports_give_digests_of_what_they_keep_and_find(spark, tmp_path):
+    """Ten made-up documents that share the line "Home" and, from the second on, 13 words of the first."""
+    shared = " ".join(f"w{k}" for k in range(13))
+    texts = {i: f"é{i} {shared}  end\n HOME\t" for i in range(1, 11)}
+    texts |= {11: "ask a@b.cd or 10.0.0.1, then c@d.ef", 12: None, 13: "Home\n\nlast"}
+    spark.createDataFrame([*texts.items()], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    items = [("b", shared.upper()), ("a", f"{shared} end"), ("c", "not there")]
+    spark.createDataFrame(items, "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+
+    passages = by_id(repeated_passages.repeated_passage_report(spark, str(tmp_path)))
+    assert passages[1]["kept_sha256"] == digest(f"é1 {shared} end HOME") and passages[1]["n_removed"] == 0
+    # The window that ends with "end" and the one that ends with "HOME" stand in the first document too.
+    assert passages[2]["kept_sha256"] == digest("é2") and passages[2]["n_removed"] == 15
+    assert passages[12]["kept_sha256"] == digest("")
+
+    lines = by_id(common_lines.common_line_report(spark, str(tmp_path)))
+    assert lines[2]["kept_sha256"] == digest(f"é2 {shared}  end") and lines[2]["n_dropped"] == 1
+    assert lines[13]["kept_sha256"] == digest("\nlast") and (lines[12]["n_lines"], lines[12]["kept_sha256"]) == (1, digest(""))
+
+    overlap = by_id(contamination.benchmark_overlap(spark, str(tmp_path)))
+    assert (overlap[3]["n_items"], overlap[3]["items_sha256"], overlap[3]["contaminated"]) == (2, digest("a,b"), True)
+    assert (overlap[13]["n_items"], overlap[13]["items_sha256"], overlap[13]["contaminated"]) == (0, digest(""), False)
+
+    personal = by_id(personal_data.personal_data_spans(spark, str(tmp_path)))
+    found = "email:4:10,email:29:35,ip:14:22"
+    assert (personal[11]["n_email"], personal[11]["n_ip"], personal[11]["spans"]) == (2, 1, found)
+    assert personal[11]["base_sha256"] == digest(found) and personal[12]["base_sha256"] == digest("")
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     sample = none.selectExpr("doc_id", "text", "1 AS label")
