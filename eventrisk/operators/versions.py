@@ -60,6 +60,9 @@ def merge_latest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Upsert ``incoming`` into ``stored`` by event id; the latest time wins.
 
     Associative and commutative over batches, so any split of the records into
-    batches applied in any order yields the same table.
+    batches applied in any order yields the same table. The records are dealt by
+    ranges of event ids first: that one shuffle serves the aggregation, and a
+    table stored by id ranges as well.
     """
-    return latest_versions(stored.unionByName(incoming.select(*stored.columns)))
+    records = stored.unionByName(incoming.select(*stored.columns))
+    return latest_versions(records.repartitionByRange(EVENT_KEY))

@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from eventrisk import schema as S
 from eventrisk.operators import counts as C
 from eventrisk.operators.cases import assign_cases
-from eventrisk.operators.versions import EVENT_KEY, VERSION_TIME, latest_versions, merge_latest, new_records
+from eventrisk.operators.versions import EVENT_KEY, VERSION_TIME, merge_latest, new_records
 from eventrisk.sources import store
 from eventrisk.sources import tables as TB
 from eventrisk.sources.sinks import dataset_path
@@ -117,14 +117,10 @@ def ingest_news_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_latest(spark: SparkSession, incoming: DataFrame, table: str, width: int = IDS_PER_RANGE) -> DataFrame:
     """Merge records into the latest-version table by event id; returns the table."""
-    newest = latest_versions(incoming.select(*S.NEWS_EVENTS.fieldNames())).persist()
-    try:
-        touched = {r[0] for r in newest.select(store.key_range(EVENT_KEY, width)).distinct().collect()}
-        if touched:
-            merged = merge_latest(store.read_ranges(spark, table, S.NEWS_EVENTS, touched), newest)
-            store.write_ranges(spark, table, merged, EVENT_KEY, width)
-    finally:
-        newest.unpersist()
+    touched = {r[0] for r in incoming.select(store.key_range(EVENT_KEY, width)).distinct().collect()}
+    if touched:
+        merged = merge_latest(store.read_ranges(spark, table, S.NEWS_EVENTS, touched), incoming)
+        store.write_ranges(spark, table, merged, EVENT_KEY, width)
     return store.read_ranges(spark, table, S.NEWS_EVENTS)
 
 

@@ -148,12 +148,16 @@ def read_ranges(spark: SparkSession, table: str, schema, ranges: set[int] | None
 
 
 def write_ranges(spark: SparkSession, table: str, df: DataFrame, key: str, width: int) -> None:
-    """Write ``df`` as the newest version of the ranges of ``width`` keys that it has rows of; others stay as they are."""
+    """Write ``df`` as the newest version of the ranges of ``width`` keys that it has rows of; others stay as they are.
+
+    The partitions of ``df`` should hold ranges of keys, so that a range has few files, each with few keys between its
+    first and last.
+    """
     found = versions(spark, table)
-    # Sorted by range, so that a range has few files, each with few keys between its first and last.
-    rows = df.repartitionByRange(key).sortWithinPartitions(key).withColumn(RANGE_PREFIX[:-1], key_range(key, width))
+    name = RANGE_PREFIX[:-1]
+    rows = df.withColumn(name, key_range(key, width)).sortWithinPartitions(name, key)
     path = version_path(table, (found[-1] + 1) if found else 1)
-    rows.write.mode("overwrite").partitionBy(RANGE_PREFIX[:-1]).parquet(path)
+    rows.write.mode("overwrite").partitionBy(name).parquet(path)
 
 
 def key_range(key: str, width: int) -> Column:

@@ -340,3 +340,18 @@ def test_series_from_catalog_tables_and_folders_read_only_needed_months(spark, t
     for missing in ("no_such_table", "some_cases"):
         with pytest.raises(AnalysisException):
             series_from_warehouse(spark, missing, "some_cases")
+
+
+def test_merging_latest_versions_sends_each_record_once(spark, small_dir, tmp_path, monkeypatch):
+    plans = []
+    write = store.write_ranges
+
+    def noted(spark, table, df, *args):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        write(spark, table, df, *args)
+
+    monkeypatch.setattr(store, "write_ranges", noted)
+    events = TB.news_events(spark, small_dir)
+    merged = upsert_latest(spark, events, str(tmp_path / "latest"))
+    assert merged.count() == events.select("GLOBALEVENTID").distinct().count()
+    assert [plan.count("Exchange ") for plan in plans] == [1]
