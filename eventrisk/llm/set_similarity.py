@@ -4,15 +4,17 @@ Documents with the same set are one class from the start. For the others:
 
 1. Each set is cut into parts by hash range, a few more parts than two similar
    sets can differ in, so that similar sets have equal parts. Only parts found
-   in several sets matter, and a filter of these keeps most others from being
-   sent a second time. One set of each such part leads: it is compared with the
-   others, and confirmed links make the first groups.
+   in several sets matter. They are looked for in a few passes, so that only a
+   share of all parts is on disk at once, and a filter of them keeps most others
+   from being sent a second time. One set of each such part leads: it is compared
+   with the others, and confirmed links make the first groups.
 2. What is left are sets that share a part with a set they are not linked with.
    They are partitioned by their most frequent part, which gathers similar sets.
    These partitions are the rows of a token-group matrix: each has the union of
-   its members' tokens. A set is held against the partitions that it shares a
-   part with. Its tokens in the union bound its overlap with every member; only
-   if the bound allows a link is the partition opened and the set compared.
+   its members' tokens. A set is held against the partitions that it shares as
+   many parts with as any two similar sets have in common. Its tokens in the union
+   bound its overlap with every member; only if the bound allows a link is the
+   partition opened and the set compared.
 
 Partitions are held and asked in blocks of a bounded number of tokens, so many
 sets that are almost similar enough take neither one task nor one row for each
@@ -28,11 +30,13 @@ an empty result. Other columns are not looked at.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -47,6 +51,8 @@ SMALL = 9
 #: Sets up to this size whose equal parts may all be empty are matched by their smallest tokens as well. For larger ones
 #: that would take so many differences in so few parts that its chance is below 1e-19 for any two sets.
 FEW = 200
+#: Passes over the texts that look for parts of several sets, each among its own share of the hashes.
+PASSES = 4
 #: Largest number of bits, as a power of two, of the filter that knows the parts of several sets.
 FILTER_BITS = 29
 FILTER_BLOCK_BITS = 16
@@ -149,28 +155,17 @@ def _part_filter(parts: DataFrame) -> tuple[int, np.ndarray]:
 
 def _similar(pairs: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of set digests whose sets are similar enough."""
-
-    def compared(batches):
-        for batch in batches:
-            left, right = (batch.column(k) for k in (2, 3))
-            keep = []
-            for i in range(batch.num_rows):
-                x, y = left[i].values.to_numpy(), right[i].values.to_numpy()
-                both = np.concatenate([x, y])
-                both.sort()
-                shared = int(np.count_nonzero(both[1:] == both[:-1]))
-                keep.append(100 * shared >= percent * (len(both) - shared))
-            yield pa.RecordBatch.from_arrays([batch.column(0).filter(pa.array(keep)), batch.column(1).filter(pa.array(keep))], names=["a", "b"])
-
     a = tokens.select(F.col("digest").alias("a"), F.col("tokens").alias("a_tokens"), F.col("size").alias("a_size"))
     b = tokens.select(F.col("digest").alias("b"), F.col("tokens").alias("b_tokens"), F.col("size").alias("b_size"))
     sized = pairs.join(a.select("a", "a_size"), "a").join(b.select("b", "b_size"), "b")
     possible = sized.where(F.least("a_size", "b_size") * 100 >= percent * F.greatest("a_size", "b_size")).select("a", "b")
-    return possible.join(a, "a").join(b, "b").select("a", "b", "a_tokens", "b_tokens").mapInArrow(compared, "a long, b long")
+    shared = F.size(F.array_intersect("a_tokens", "b_tokens"))
+    both = possible.join(a, "a").join(b, "b").select("a", "b", (F.col("a_size") + F.col("b_size")).alias("sizes"), shared.alias("shared"))
+    return both.where(F.col("shared") * 100 >= percent * (F.col("sizes") - F.col("shared"))).select("a", "b")
 
 
 def _open_parts(members: DataFrame) -> DataFrame:
-    """The rows of (part, digest, component) whose part has sets of several groups."""
+    """The rows of (part, digest, cut, component) whose part has sets of several groups."""
     groups = members.groupBy("part").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     return store(members.join(groups.select("part"), "part"))
 
@@ -221,21 +216,25 @@ def _open_partitions(open_parts: DataFrame, tokens: DataFrame, percent: int) ->
     ranked = open_parts.join(open_parts.groupBy("part").count(), "part")
     largest = F.max(F.struct("count", "part")).getField("part").alias("partition")
     held = store(ranked.groupBy("digest", "component").agg(largest).join(tokens.select("digest", "size"), "digest"))
-    rows = store(open_parts.select("part", "digest").join(held, "digest"))
-    present = rows.select("part", F.col("partition").alias("other")).distinct()
+    rows = store(open_parts.select("part", "digest", "cut").join(held, "digest"))
+    present = rows.groupBy("part", F.col("partition").alias("other")).agg(F.count_distinct("digest").alias("holders"))
+    # Similar sets of different groups have these parts in common, all of them open. A set's own rows don't count.
     asked = store(
         rows.join(present, "part")
-        .where("partition <= other")
-        .select("digest", "component", "size", F.col("other").alias("partition"))
+        .where("partition < other OR partition = other AND holders > 1")
+        .groupBy("digest", "component", "size", F.col("other").alias("partition"), "cut")
+        .count()
+        .where("count >= cut % 8")
+        .select("digest", "component", "size", "partition")
         .distinct()
     )
 
     def blocks(sets: DataFrame, name: str) -> DataFrame:
         return sets.groupBy("partition").agg(F.ceil(F.sum("size") / BLOCK_TOKENS).cast("int").alias(name))
 
-    counts = blocks(held, "n_held").join(blocks(asked, "n_asked"), "partition")
+    counts = store(blocks(held, "n_held").join(blocks(asked, "n_asked"), "partition"))
 
-    def dealt(sets: DataFrame, own: str, other: str) -> DataFrame:
+    def dealt(sets: DataFrame, counts: DataFrame, own: str, other: str) -> DataFrame:
         """Each set in its block, once for every block of the other side."""
         block = F.pmod(F.xxhash64("digest"), F.col(f"n_{own}")).cast("int").alias(own)
         turns = F.explode(F.sequence(F.lit(0), F.col(f"n_{other}") - 1)).alias(other)
@@ -244,41 +243,52 @@ def _open_partitions(open_parts: DataFrame, tokens: DataFrame, percent: int) ->
         # New names for the columns that both sides have from the same table.
         return rows.select(*(F.col(c).alias(c) for c in rows.columns)).groupBy("partition", "held", "asked")
 
-    return dealt(held, "held", "asked").cogroup(dealt(asked, "asked", "held")).applyInArrow(_compare_blocks(percent), "a long, b long")
+    def links(half: int) -> DataFrame:
+        """Those of half the partitions, so that the other half's tokens are not on disk meanwhile."""
+        own = counts.where(F.pmod(F.xxhash64("partition"), F.lit(2)) == half)
+        both = dealt(held, own, "held", "asked").cogroup(dealt(asked, own, "asked", "held"))
+        return store(both.applyInArrow(_compare_blocks(percent), "a long, b long"))
+
+    return links(0).union(links(1))
 
 
 def _labelled(docs: DataFrame, length: int, percent: int) -> DataFrame:
     """(digest, doc_id, n_shingles, component) of (doc_id, text); equal components are linked."""
 
+    def id_hashes(ids: np.ndarray) -> np.ndarray:
+        return mix(ids.astype(np.int64).view(np.uint64)).view(np.int64)
+
+    def known_to(known: Broadcast, hashes: np.ndarray) -> np.ndarray:
+        """Which hashes the broadcast filter lets pass."""
+        shift, bits = known.value
+        at = hashes.view(np.uint64) >> np.uint64(shift)
+        return (bits[at >> np.uint64(3)] >> (np.uint64(7) - (at & np.uint64(7))).astype(np.uint8)) & 1 == 1
+
     def described(ids: np.ndarray, words: Words) -> dict[str, np.ndarray]:
         tokens, first = shingle_sets(words, length)
-        return {"doc_id": ids, "n_shingles": np.diff(first), "digest": _digests(tokens, first).view(np.int64)}
+        return {"doc_id": ids, "n_shingles": np.diff(first), "digest": _digests(tokens, first).view(np.int64), "id_hash": id_hashes(ids)}
 
     def parts(_: np.ndarray, words: Words) -> dict[str, np.ndarray]:
         tokens, first = shingle_sets(words, length)
         hashes, sets, cuts = _part_rows(tokens, first, percent)
         return {"part": hashes.view(np.int64), "digest": _digests(tokens, first)[sets].view(np.int64), "cut": cuts}
 
-    def token_rows(ids: np.ndarray, words: Words) -> dict[str, np.ndarray | pa.Array]:
-        tokens, first = shingle_sets(words, length)
-        lists = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(tokens.view(np.int64)))
-        return {"digest": _digests(tokens, first).view(np.int64), "size": np.diff(first), "tokens": lists}
-
-    sets = store(map_words(docs, LOWER, "doc_id long, n_shingles long, digest long", described))
-    part_rows = map_words(docs, LOWER, "part long, digest long, cut long", parts)
-    shared = store(
-        part_rows.groupBy("part")
-        .agg(F.min("digest").alias("low"), F.max("digest").alias("high"))
-        .where("low < high")
-        .select("part")
-    )
+    sets = store(map_words(docs, LOWER, "doc_id long, n_shingles long, digest long, id_hash long", described))
+    def in_several(share: int) -> DataFrame:
+        def own_share(ids: np.ndarray, words: Words) -> dict[str, np.ndarray]:
+            rows = parts(ids, words)
+            keep = rows["part"] % PASSES == share
+            return {name: rows[name][keep] for name in ("part", "digest")}
+
+        ends = map_words(docs, LOWER, "part long, digest long", own_share).groupBy("part").agg(F.min("digest").alias("low"), F.max("digest").alias("high"))
+        return store(ends.where("low < high").select("part"))
+
+    shared = reduce(DataFrame.union, map(in_several, range(PASSES)))
     known = docs.sparkSession.sparkContext.broadcast(_part_filter(shared))
 
     def known_parts(ids: np.ndarray, words: Words) -> dict[str, np.ndarray]:
-        shift, bits = known.value
         rows = parts(ids, words)
-        at = rows["part"].view(np.uint64) >> np.uint64(shift)
-        keep = (bits[at >> np.uint64(3)] >> (np.uint64(7) - (at & np.uint64(7))).astype(np.uint8)) & 1 == 1
+        keep = known_to(known, rows["part"])
         return {name: column[keep] for name, column in rows.items()}
 
     in_common = F.count("*").over(Window.partitionBy("digest", "cut"))
@@ -288,22 +298,27 @@ def _labelled(docs: DataFrame, length: int, percent: int) -> DataFrame:
         .distinct()
         .withColumn("in_common", in_common)
         .where("in_common >= cut % 8")
-        .select("part", "digest")
+        .select("part", "digest", "cut")
     )
-    one_each = (
-        sets.join(members.select("digest").distinct(), "digest").groupBy("digest").agg(F.min("doc_id").alias("doc_id")).select("doc_id")
-    )
-    tokens = store(
-        map_words(docs.join(one_each.hint("shuffle_hash"), "doc_id", "left_semi"), LOWER, "digest long, size long, tokens array<long>", token_rows)
-    ).dropDuplicates(["digest"])
+    # One text of each set that is compared; a filter of their ids spares the texts a shuffle. What else it lets pass is joined with nothing.
+    one_each = store(sets.join(members.select("digest").distinct(), "digest").groupBy("digest").agg(F.min("id_hash").alias("part")).select("part"))
+    chosen = docs.sparkSession.sparkContext.broadcast(_part_filter(one_each))
+
+    def token_rows(ids: np.ndarray, words: Words) -> dict[str, np.ndarray | pa.Array]:
+        tokens, first = shingle_sets(words, length)
+        lists = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(tokens.view(np.int64)))
+        keep = pa.array(known_to(chosen, id_hashes(ids)))
+        return {"digest": pa.array(_digests(tokens, first).view(np.int64)).filter(keep), "size": pa.array(np.diff(first)).filter(keep), "tokens": lists.filter(keep)}
+
+    tokens = store(map_words(docs, LOWER, "digest long, size long, tokens array<long>", token_rows)).dropDuplicates(["digest"])
 
     def grouped(rows: DataFrame, links: DataFrame) -> DataFrame:
         named = connected_components(links).withColumnRenamed("node", "digest")
         return rows.join(named, "digest", "left").withColumn("component", F.coalesce("component", "digest"))
 
     led = store(_similar(_leader_pairs(members), tokens, percent))
-    rest = store(_open_partitions(_open_parts(grouped(members, led)), tokens, percent))
-    return store(grouped(sets, led.union(rest)), keep=True)
+    rest = _open_partitions(_open_parts(grouped(members, led)), tokens, percent)
+    return store(grouped(sets.drop("id_hash"), led.union(rest)), keep=True)
 
 
 def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:

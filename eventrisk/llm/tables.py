@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from eventrisk.sources.sinks import checkpoint_dir
 
-_made: ContextVar[list[str] | None] = ContextVar("tables of the step at hand", default=None)
+#: Of the step at hand: folders of tables that go at its end, and of those that stay.
+_made: ContextVar[tuple[list[str], list[str]] | None] = ContextVar("tables of the step at hand", default=None)
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -25,14 +26,22 @@ def texts(docs: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def intermediate(spark: SparkSession) -> Iterator[None]:
-    """Removes the tables that ``store`` writes inside the block at its end, but for those with ``keep``."""
-    paths: list[str] = []
-    before = _made.set(paths)
+def intermediate(spark: SparkSession, before: Iterable[str] = ()) -> Iterator[list[str]]:
+    """Removes the tables that ``store`` writes inside the block at its end, but for those with ``keep``.
+
+    It gives the list of these. They end with the block around this one, or with a
+    later one that gets the list as ``before`` and succeeds.
+    """
+    paths, kept = [], []
+    outer = _made.get()
+    _made.set((paths, kept))
     try:
-        yield
+        yield kept
+        paths += before
     finally:
-        _made.reset(before)
+        _made.set(outer)
+        if outer is not None:
+            outer[0].extend(kept)
         for path in paths:
             folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
             folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
@@ -47,8 +56,8 @@ def store(df: DataFrame, keep: bool = False) -> DataFrame:
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
     made = _made.get()
-    if made is not None and not keep:
-        made.append(path)
+    if made is not None:
+        made[keep].append(path)
     key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
     before = spark.conf.get(key, None)
     spark.conf.set(key, "true")
