@@ -24,6 +24,7 @@ from eventrisk.plans.ingest_jobs import (
 from eventrisk.plans import event_jobs as E
 from eventrisk.plans.event_jobs import series_from_warehouse
 from eventrisk.plans.series import labeled_series
+from eventrisk.plans.stream_jobs import streaming_latest_versions
 from eventrisk.sources import store
 from eventrisk.sources import tables as TB
 from eventrisk.sources.sinks import derived_path, write_and_reload
@@ -355,3 +356,19 @@ def test_merging_latest_versions_sends_each_record_once(spark, small_dir, tmp_pa
     merged = upsert_latest(spark, events, str(tmp_path / "latest"))
     assert merged.count() == events.select("GLOBALEVENTID").distinct().count()
     assert [plan.count("Exchange ") for plan in plans] == [1]
+
+
+def test_streamed_versions_are_sent_once_a_batch(spark, small_dir, tmp_path, monkeypatch):
+    folder = tmp_path / "arrived"
+    events = TB.news_events(spark, small_dir)
+    events.coalesce(1).write.parquet(str(folder / "news_events.parquet"))
+    plans = []
+    write = store.write_ranges
+
+    def noted(spark, table, df, *args):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        write(spark, table, df, *args)
+
+    monkeypatch.setattr(store, "write_ranges", noted)
+    assert streaming_latest_versions(spark, str(folder)).count() == events.select("GLOBALEVENTID").distinct().count()
+    assert [plan.count("Exchange ") for plan in plans] == [1]
