@@ -26,6 +26,7 @@ looked at.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import compress, repeat
 
 import ahocorasick
 import numpy as np
@@ -117,16 +118,19 @@ def _window_rows(batches):
 
 
 class _WordCodes(dict):
-    """One character for each word of the passages; other words read as NUL."""
+    """Two characters for each word of the passages, given when the word is first asked for; other words read as NULs.
+
+    An automaton looks through the characters that may follow one by one, so a word must not be a single character out
+    of many thousands. No first character is also a second one, so tiles are only found where a word begins.
+    """
 
     def __missing__(self, word: bytes) -> str:
-        return "\0"
+        high, low = divmod(len(self), 127)
+        self[word] = pair = chr(128 + high) + chr(1 + low)
+        return pair
 
-    def add(self, word: bytes) -> str:
-        if word not in self:
-            code = len(self) + 1
-            self[word] = chr(code if code < 0xD800 else code + 0x800)
-        return self[word]
+    def read(self, words: list[bytes]) -> str:
+        return "".join(map(self.get, words, repeat("\0\0")))
 
 
 def _automata(passages: Iterable[tuple[int, str]]) -> Iterator[tuple[ahocorasick.Automaton, _WordCodes]]:
@@ -149,12 +153,14 @@ def _automata(passages: Iterable[tuple[int, str]]) -> Iterator[tuple[ahocorasick
     for source, passage in passages:
         words = passage.encode().split()
         for low in range(0, len(words) - WINDOW + 1, AUTOMATON_WORDS):
-            text = "".join(map(codes.add, words[low : low + AUTOMATON_WORDS + WINDOW - 1]))
-            for at in range(0, len(text) - TILE + 1, TILE):
-                around = tiles.setdefault(text[at : at + TILE], {})
-                sides = text[max(at - SIDE, 0) : at], text[at + TILE : at + TILE + SIDE]
+            part = words[low : low + AUTOMATON_WORDS + WINDOW - 1]
+            text = "".join(map(codes.__getitem__, part))
+            for at in range(0, 2 * (len(part) - TILE + 1), 2 * TILE):
+                end = at + 2 * TILE
+                around = tiles.setdefault(text[at:end], {})
+                sides = text[max(at - 2 * SIDE, 0) : at], text[end : end + 2 * SIDE]
                 around[sides] = min(source, around.get(sides, source))
-            size += len(text)
+            size += len(part)
             if size >= AUTOMATON_WORDS:
                 yield compiled()
                 tiles, codes, size = {}, _WordCodes(), 0
@@ -163,42 +169,54 @@ def _automata(passages: Iterable[tuple[int, str]]) -> Iterator[tuple[ahocorasick
 
 
 def _equal(a: str, b: str) -> int:
-    """Length of the common beginning of two short strings."""
+    """Number of words that the beginnings of two short coded texts, or of two reversed ones, have in common."""
     n = 0
     for x, y in zip(a, b):
         if x != y:
             break
         n += 1
-    return n
+    return n // 2
 
 
 def _covered(text: str, doc_id: int, automaton: ahocorasick.Automaton) -> Iterator[tuple[int, int]]:
-    """(from, to) of the stretches of at least a window that stand in an earlier document."""
+    """(from, to) in words of the stretches of at least a window that stand in an earlier document."""
+    low = high = 0
     for last, found in automaton.iter(text):
-        end = last + 1
+        end = (last + 1) // 2
         start = end - TILE
-        before, after = text[max(start - SIDE, 0) : start], text[end : end + SIDE]
+        first, stop = max(start - SIDE, 0), min(end + SIDE, len(text) // 2)
+        if low <= first and stop <= high:
+            continue  # all that this tile could add is known
+        before, after = text[2 * first : 2 * start], text[2 * end : 2 * stop]
         for left, right, source in found:
             if source < doc_id:
-                back = len(left) if before == left else _equal(before[::-1], left[::-1])
-                on = len(right) if after == right else _equal(after, right)
+                back = len(left) // 2 if before == left else _equal(before[::-1], left[::-1])
+                on = len(right) // 2 if after == right else _equal(after, right)
                 if back + TILE + on >= WINDOW:
-                    yield start - back, end + on
+                    if start - back > high:
+                        if high:
+                            yield low, high
+                        low, high = start - back, end + on
+                    else:
+                        low, high = min(low, start - back), max(high, end + on)
+                    if low <= first and stop <= high:
+                        break
+    if high:
+        yield low, high
 
 
 def _without_passages(docs: list[tuple[int, str | None, list[dict]]]) -> Iterator[tuple[int, str, int, int]]:
     """(doc_id, text, n_words, n_removed) of documents that share a set of automata."""
     words = [(text or "").encode().split() for _, text, _ in docs]
-    cover = [np.zeros(len(own) + 1, np.int64) if doc[2] else None for doc, own in zip(docs, words)]
+    keep = [np.ones(len(own), bool) if doc[2] else None for doc, own in zip(docs, words)]
     passages = {(p["source"], p["passage"]) for _, _, found in docs for p in found or ()}
     for automaton, codes in _automata(sorted(passages)):
-        for (doc_id, _, found), own, depth in zip(docs, words, cover):
+        for (doc_id, _, found), own, left in zip(docs, words, keep):
             if found:
-                for start, end in _covered("".join(map(codes.__getitem__, own)), doc_id, automaton):
-                    depth[start] += 1
-                    depth[end] -= 1
-    for (doc_id, _, _), own, depth in zip(docs, words, cover):
-        kept = own if depth is None else [own[i] for i in np.flatnonzero(np.cumsum(depth[:-1]) == 0)]
+                for start, end in _covered(codes.read(own), doc_id, automaton):
+                    left[start:end] = False
+    for (doc_id, _, _), own, left in zip(docs, words, keep):
+        kept = own if left is None else list(compress(own, left.tolist()))
         yield doc_id, b" ".join(kept).decode(), len(own), len(own) - len(kept)
 
 

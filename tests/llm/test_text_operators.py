@@ -73,6 +73,14 @@ def test_repeated_passages(docs, rows):
         assert (got[i]["text"], got[i]["n_words"], got[i]["n_removed"]) == (kept, len(own), len(gone))
 
 
+def test_passages_of_many_words_branch_little():
+    """An automaton looks through the characters that may follow one by one, so few may follow at any place."""
+    words = [f"w{k}" for k in range(20_000)]
+    [(automaton, codes)] = repeated_passages._automata([(1, " ".join(words))])
+    assert len({tile[0] for tile in automaton.keys()}) < 200
+    assert list(repeated_passages._covered(codes.read([b"new", *map(str.encode, words[5:45]), b"new"]), 2, automaton)) == [(1, 41)]
+
+
 def test_passages_sent_stay_in_proportion_to_repeated_text(spark):
     """One long text, a whole copy of it and many documents that repeat 20 words of it."""
     rng = random.Random(8)
