@@ -157,7 +157,8 @@ def write_ranges(spark: SparkSession, table: str, df: DataFrame, key: str, width
     name = RANGE_PREFIX[:-1]
     rows = df.withColumn(name, key_range(key, width)).sortWithinPartitions(name, key)
     path = version_path(table, (found[-1] + 1) if found else 1)
-    rows.write.mode("overwrite").partitionBy(name).parquet(path)
+    # Ranges are written again with every merge that touches them, so they are stored small.
+    rows.write.mode("overwrite").partitionBy(name).parquet(path, compression="zstd")
 
 
 def key_range(key: str, width: int) -> Column:

@@ -372,3 +372,14 @@ def test_streamed_versions_are_sent_once_a_batch(spark, small_dir, tmp_path, mon
     monkeypatch.setattr(store, "write_ranges", noted)
     assert streaming_latest_versions(spark, str(folder)).count() == events.select("GLOBALEVENTID").distinct().count()
     assert [plan.count("Exchange ") for plan in plans] == [1]
+
+
+def test_ranges_are_stored_small(spark, tmp_path):
+    rows = spark.range(20_000).selectExpr("id AS k", "concat('https://news.example/', sha2(cast(id % 5000 AS string), 256)) AS url")
+    rows.coalesce(1).write.parquet(str(tmp_path / "plain"))
+    store.write_ranges(spark, str(tmp_path / "ranges"), rows.coalesce(1), "k", 1 << 22)
+
+    def size(folder):
+        return sum(f.stat().st_size for f in folder.rglob("*.parquet"))
+
+    assert size(tmp_path / "ranges") < 0.8 * size(tmp_path / "plain")
