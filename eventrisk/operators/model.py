@@ -26,11 +26,11 @@ SEED = 42
 # study's boosted-tree setup.
 BINS = 256
 
-# Training rows per task of the fit. Every tree makes one pass per level over
-# the cached rows, so a small table split into many near-empty partitions pays
-# task overhead a thousand times over; a large table still gets one task per
-# core of the cluster.
-ROWS_PER_TASK = 1000
+# Training rows per task of the fit. For every node of every tree, each task
+# sends a histogram of all features, whose size does not depend on its rows, so
+# what is shuffled grows with the number of tasks. So many rows keep a task busy
+# for longer than its histograms do.
+ROWS_PER_TASK = 200_000
 
 _FEATURES = "_features"
 _LABEL = "_label"

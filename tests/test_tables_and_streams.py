@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from eventrisk import schema as S
 from eventrisk.operators import counts as C
+from eventrisk.operators import model
 from eventrisk.operators.cases import assign_cases
 from eventrisk.operators.versions import latest_versions
 from eventrisk.plans.ingest_jobs import (
@@ -383,3 +384,9 @@ def test_ranges_are_stored_small(spark, tmp_path):
         return sum(f.stat().st_size for f in folder.rglob("*.parquet"))
 
     assert size(tmp_path / "ranges") < 0.8 * size(tmp_path / "plain")
+
+
+def test_training_rows_are_spread_only_when_many(spark):
+    """Every task of the fit sends histograms of the same size, however few rows it has."""
+    assert model.training_partitions(spark, 0) == model.training_partitions(spark, 100_000) == 1
+    assert model.training_partitions(spark, 10**9) == spark.sparkContext.defaultParallelism
