@@ -27,6 +27,8 @@ from eventrisk.llm.tables import read, store, texts
 SPACE = b" \t\n\v\f\r"
 FILTER_BITS = 1 << 27
 BLOCK_BITS = 1 << 16
+#: Documents whose texts a task holds as Python strings at once.
+SLICE_ROWS = 500
 
 
 def line_keys(text: str | None) -> list[bytes]:
@@ -47,7 +49,7 @@ def _seen_in_task(batches):
     once = np.zeros(0, np.int64)
     twice = np.zeros(0, np.int64)
     for batch in batches:
-        bits = [_bit(d) for text in batch.column(0).to_pylist() for d in _digests(text)]
+        bits = [_bit(d) for text in batch.column(0) for d in _digests(text.as_py())]
         values, counts = np.unique(np.array(bits, np.int64), return_counts=True)
         twice = np.union1d(twice, np.union1d(values[counts > 1], np.intersect1d(once, values, assume_unique=True)))
         once = np.union1d(once, values)
@@ -96,8 +98,8 @@ def _suspected_lines(docs: DataFrame, bits: np.ndarray) -> DataFrame:
         table = known.value
         for batch in batches:
             ids, found = [], []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                for digest in _digests(text):
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                for digest in _digests(text.as_py()):
                     bit = _bit(digest)
                     if table[bit >> 3] >> (7 - (bit & 7)) & 1:
                         ids.append(doc_id)
@@ -108,7 +110,7 @@ def _suspected_lines(docs: DataFrame, bits: np.ndarray) -> DataFrame:
 
 
 def _without_lines(batches):
-    for batch in batches:
+    for batch in (whole.slice(low, SLICE_ROWS) for whole in batches for low in range(0, whole.num_rows, SLICE_ROWS)):
         out = {"doc_id": batch.column(0), "text": [], "n_lines": [], "n_dropped": []}
         for text, common in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
             lines = (text or "").split("\n")

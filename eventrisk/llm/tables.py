@@ -12,6 +12,13 @@ from pyspark.sql import functions as F
 
 from eventrisk.sources.sinks import checkpoint_dir
 
+#: Settings while ``store`` writes. Texts go to Python workers in batches of about a megabyte, as an executor holds several
+#: copies of a batch for each of its cores; by the number of rows alone a batch can have tens of megabytes.
+WRITING = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "1m",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
 #: Of the step at hand: folders of tables that go at its end, and of those that stay.
 _made: ContextVar[tuple[list[str], list[str]] | None] = ContextVar("tables of the step at hand", default=None)
 
@@ -58,14 +65,15 @@ def store(df: DataFrame, keep: bool = False) -> DataFrame:
     made = _made.get()
     if made is not None:
         made[keep].append(path)
-    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, "true")
+    before = {key: spark.conf.get(key, None) for key in WRITING}
     try:
+        for key, value in WRITING.items():
+            spark.conf.set(key, value)
         df.write.parquet(path)
     finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
     return spark.read.schema(df.schema).parquet(path)
